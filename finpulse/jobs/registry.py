@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpulse.jobs import cards
+from finpulse.jobs import cards, ledger, ltv
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -22,4 +22,46 @@ JOBS: dict[str, Job] = {
     "card_mix": cards.card_mix,
     "card_ticket_size": cards.card_ticket_size,
     "card_slice_totals": cards.card_slice_totals,
+    "ledger_current_versions": ledger.ledger_current_versions,
+    "ledger_eligible_versions": ledger.ledger_eligible_versions,
+    "transaction_facts": ledger.transaction_facts,
+    "transaction_detail": ledger.transaction_detail,
+    "transaction_detail_classified": ledger.transaction_detail_classified,
+    "infer_channel": ledger.infer_channel,
+    "ledger_quality_summary": ledger.ledger_quality_summary,
+    "completed_rewards": ledger.completed_rewards,
+    "rewards_credited": ledger.rewards_credited,
+    "rewards_monthly": ledger.rewards_monthly,
+    "ltv_window_table": ltv.ltv_window_table,
+    "ltv_components": ltv.ltv_components,
+    "ltv_expense_share": ltv.ltv_expense_share,
+    "ltv_totals": ltv.ltv_totals,
+    "ltv_monthly_kpis": ltv.ltv_monthly_kpis,
+    "user_clv": ltv.user_clv,
+    "profitable_users": ltv.profitable_users,
+    "clv_range": ltv.clv_range,
+    "clv_distribution_by_user": ltv.clv_distribution_by_user,
+    "clv_distribution_by_month": ltv.clv_distribution_by_month,
+    "clv_histogram": ltv.clv_histogram,
+    "clv_histogram_monthly": ltv.clv_histogram_monthly,
+    "clv_histogram_coarse_export": ltv.clv_histogram_coarse_export,
+    "user_ltv_history": ltv.user_ltv_history,
+    "balance_history": ltv.balance_history,
+    "ltv_examples": ltv.ltv_examples,
+    "value_segments": ltv.value_segments,
+    "segment_sizes": ltv.segment_sizes,
+    "segment_profile": ltv.segment_profile,
+    "segment_profile_by_cohort": ltv.segment_profile_by_cohort,
+    "segment_profile_by_source": ltv.segment_profile_by_source,
+    "segment_card_by_direction": ltv.segment_card_by_direction,
+    "segment_card_by_scope": ltv.segment_card_by_scope,
+    "segment_rewards": ltv.segment_rewards,
+    "credit_bands": ltv.credit_bands,
+    "credit_band_distribution": ltv.credit_band_distribution,
+    "segment_by_credit_band": ltv.segment_by_credit_band,
+    "membership_levels": ltv.membership_levels,
+    "segment_by_membership": ltv.segment_by_membership,
+    "float_revenue_by_tier": ltv.float_revenue_by_tier,
+    "segment_by_income": ltv.segment_by_income,
+    "segment_top_sources": ltv.segment_top_sources,
 }
