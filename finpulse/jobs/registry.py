@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpulse.jobs import cards, ledger, ltv
+from finpulse.jobs import cards, cohorts, ledger, ltv
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -64,4 +64,32 @@ JOBS: dict[str, Job] = {
     "float_revenue_by_tier": ltv.float_revenue_by_tier,
     "segment_by_income": ltv.segment_by_income,
     "segment_top_sources": ltv.segment_top_sources,
+    "balance_snapshot_latest": cohorts.balance_snapshot_latest,
+    "balance_snapshot_users": cohorts.balance_snapshot_users,
+    "median_balance_days": cohorts.median_balance_days,
+    "balance_totals": cohorts.balance_totals,
+    "median_user_balance": cohorts.median_user_balance,
+    "funded_users": cohorts.funded_users,
+    "balance_extremes": cohorts.balance_extremes,
+    "signup_cohort": cohorts.signup_cohort,
+    "kyc_mode": cohorts.kyc_mode,
+    "kyc_flag": cohorts.kyc_flag,
+    "kyc_time_known_customers": cohorts.kyc_time_known_customers,
+    "activity_matrix": cohorts.activity_matrix,
+    "cohort_report_basic": cohorts.cohort_report_basic,
+    "cohort_report_funding": cohorts.cohort_report_funding,
+    "cohort_report_activity": cohorts.cohort_report_activity,
+    "cohort_report_channels": cohorts.cohort_report_channels,
+    "cohort_report_engagement": cohorts.cohort_report_engagement,
+    "screen_viewers": cohorts.screen_viewers,
+    "transacting_users": cohorts.transacting_users,
+    "active_users": cohorts.active_users,
+    "active_users_by_source": cohorts.active_users_by_source,
+    "daily_active_users_approx": cohorts.daily_active_users_approx,
+    "daily_deposit_split": cohorts.daily_deposit_split,
+    "daily_channel_deposits": cohorts.daily_channel_deposits,
+    "reversal_audit": cohorts.reversal_audit,
+    "settled_deposit_count": cohorts.settled_deposit_count,
+    "duplicate_key_check": cohorts.duplicate_key_check,
+    "cardinality_check": cohorts.cardinality_check,
 }
