@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpulse.jobs import cards, cohorts, ledger, ltv
+from finpulse.jobs import cards, cohorts, ledger, ltv, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -92,4 +92,7 @@ JOBS: dict[str, Job] = {
     "settled_deposit_count": cohorts.settled_deposit_count,
     "duplicate_key_check": cohorts.duplicate_key_check,
     "cardinality_check": cohorts.cardinality_check,
+    "card_pnl_stream": streams.card_pnl_stream,
+    "home_viewers_stream": streams.home_viewers_stream,
+    "ledger_current_merge": streams.ledger_current_merge,
 }

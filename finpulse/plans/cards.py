@@ -45,19 +45,22 @@ def priced_card_withdrawals(current: DataFrame, rate_card: C.RateCard = C.RateCa
     )
 
 
-def with_pricing(current: DataFrame, rate_card: C.RateCard = C.RateCard()) -> DataFrame:
+def with_pricing(current: DataFrame, rate_card: C.RateCard = C.RateCard(), keep: list[str] | None = None,
+                 ) -> DataFrame:
     """Every current row with withdrawal and priced flags and, for priced rows, the prices.
 
     Lets one pass over the current rows feed reports that need both all
     withdrawals and the priced ones.
     """
     flagged = current.select(
+        *(keep or []),
         "reconciliation_id",
         "customer_id",
         "transaction_amount",
         month_start(txn_time()).alias("month_date"),
         F.coalesce(F.col("transaction_type") == C.WITHDRAWAL, F.lit(False)).alias("is_withdrawal"),
         F.coalesce(card_withdrawal(), F.lit(False)).alias("is_priced"),
+        card_use().alias("card_use"),
         card_scope().alias("card_scope"),
         card_type().alias("card_type"),
     )
