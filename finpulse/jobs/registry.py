@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpulse.jobs import cards, cohorts, ledger, ltv, streams
+from finpulse.jobs import cards, cohorts, ledger, ltv, refresh, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -95,4 +95,6 @@ JOBS: dict[str, Job] = {
     "card_pnl_stream": streams.card_pnl_stream,
     "home_viewers_stream": streams.home_viewers_stream,
     "ledger_current_merge": streams.ledger_current_merge,
+    "card_dashboard_refresh": refresh.card_dashboard_refresh,
+    "ltv_segment_reports_refresh": refresh.ltv_segment_reports_refresh,
 }

@@ -72,15 +72,20 @@ def with_pricing(current: DataFrame, rate_card: C.RateCard = C.RateCard(), keep:
 
 
 def card_overview(current: DataFrame, rate_card: C.RateCard = C.RateCard()) -> DataFrame:
+    """One-row dashboard over current rows; see :func:`card_overview_from`."""
+    return card_overview_from(with_pricing(current, rate_card))
+
+
+def card_overview_from(rows: DataFrame) -> DataFrame:
     """One-row dashboard of all, withdrawal and priced volumes, revenue, expense and profit.
 
     Distinct counts avoid the row-multiplying Expand of many DISTINCT
     aggregates: transactions are reduced per id on the partitioning the version
     window already made, and users are reduced per customer with map-side
     partial aggregation (which absorbs a hot customer). Amounts are summed per
-    row, so tied versions add twice but count once.
+    row, so tied versions add twice but count once. ``rows`` is the output of
+    :func:`with_pricing`.
     """
-    rows = with_pricing(current, rate_card)
     amt = F.col("transaction_amount")
     per_id = rows.groupBy("reconciliation_id").agg(
         F.sum(amt).alias("total_amt"),
@@ -131,6 +136,25 @@ def card_overview(current: DataFrame, rate_card: C.RateCard = C.RateCard()) -> D
     )
 
 
+PRICED_COLUMNS = (
+    "reconciliation_id",
+    "customer_id",
+    "month_date",
+    "transaction_amount",
+    "card_use",
+    "card_type",
+    "card_scope",
+    "revenue",
+    "expense",
+    "gross_profit",
+)
+
+
+def priced_view(rows: DataFrame) -> DataFrame:
+    """The priced rows among :func:`with_pricing` rows, in the priced-withdrawal layout."""
+    return rows.where(F.col("is_priced")).select(*PRICED_COLUMNS)
+
+
 def card_monthly_pnl(priced_rows: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Monthly revenue, gross profit and expense, each rounded; optional month range."""
     return (
@@ -146,11 +170,16 @@ def card_monthly_pnl(priced_rows: DataFrame, start: dt.date | None = None, end:
 
 
 def card_monthly_table(current: DataFrame, rate_card: C.RateCard = C.RateCard()) -> DataFrame:
+    """Monthly table over current rows; see :func:`card_monthly_table_from`."""
+    return card_monthly_table_from(with_pricing(current, rate_card))
+
+
+def card_monthly_table_from(rows: DataFrame) -> DataFrame:
     """Per month with priced rows: all-withdrawal amount, priced amount, revenue, expense, profit.
 
-    One grouped pass over current rows with conditional sums.
+    One grouped pass with conditional sums over :func:`with_pricing` rows.
     """
-    rows = with_pricing(current, rate_card).where(F.col("month_date").isNotNull())
+    rows = rows.where(F.col("month_date").isNotNull())
     amt = F.col("transaction_amount")
     return (
         rows.groupBy("month_date")
