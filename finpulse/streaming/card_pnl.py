@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from finpulse import config as C
 from finpulse.plans.cards import round_whole, with_pricing
@@ -38,12 +38,19 @@ from finpulse.streaming.commits import CommittedTable
 # workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PRICE = "decimal(38,6)"
-DELTA_SCHEMA = StructType.fromDDL(
-    f"month_date date, n_rows bigint, revenue {PRICE}, revenue_n bigint, expense {PRICE}, expense_n bigint, "
-    f"gross_profit {PRICE}, gross_profit_n bigint"
+DELTA_SCHEMA = StructType(
+    [
+        StructField("month_date", DateType()),
+        StructField("n_rows", LongType()),
+        StructField("revenue", DecimalType(38, 6)),
+        StructField("revenue_n", LongType()),
+        StructField("expense", DecimalType(38, 6)),
+        StructField("expense_n", LongType()),
+        StructField("gross_profit", DecimalType(38, 6)),
+        StructField("gross_profit_n", LongType()),
+    ]
 )
-STATE_SCHEMA = StructType.fromDDL("version string, contributions string")
+STATE_SCHEMA = StructType([StructField("version", StringType()), StructField("contributions", StringType())])
 MEASURES = ("revenue", "expense", "gross_profit")
 
 
