@@ -167,28 +167,30 @@ def monthly_counts(eligible: DataFrame, metrics: Sequence[str], months: Sequence
 
 
 def matrix_wide(eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date]) -> DataFrame:
-    """One row per user with any eligible transaction; columns ``<metric>_<yyyy_mm>``, 0 when empty."""
+    """One row per user with any eligible transaction; columns ``<metric>_<yyyy_mm>``, 0 when empty.
+
+    The pivot runs on per-(user, month) counts, so its input is already
+    reduced; the output projection is passed as SQL text in one call, which
+    keeps plan construction cheap for a couple of hundred columns.
+    """
     counts = monthly_counts(eligible, metrics, months)
     wide = counts.groupBy("user_id").pivot("month", list(months)).agg(*[F.sum(k).alias(k) for k in metrics])
     cols = []
     for k in metrics:
         for mo in months:
             src = f"{mo.isoformat()}_{k}" if len(metrics) > 1 else mo.isoformat()
-            cols.append(F.coalesce(F.col(f"`{src}`"), F.lit(0)).cast("bigint").alias(f"{k}_{month_label(mo)}"))
-    return wide.select("user_id", *cols)
+            cols.append(f"CAST(coalesce(`{src}`, 0) AS BIGINT) AS {k}_{month_label(mo)}")
+    return wide.selectExpr("user_id", *cols)
 
 
 def activity_matrix(eligible: DataFrame, months: Sequence[dt.date], metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Long matrix: (user, metric, month, txn_count) for every user with a fact, metric and month."""
+    """Long matrix: (user, metric, month, txn_count) for every user with a fact, metric and month.
+
+    The wide per-user row is unpivoted with one ``stack`` generator.
+    """
     wide = matrix_wide(eligible, metrics, months)
-    cells = [
-        F.struct(F.lit(k).alias("metric"), F.lit(mo).alias("month"), F.col(f"{k}_{month_label(mo)}").alias("txn_count"))
-        for k in metrics
-        for mo in months
-    ]
-    return wide.select("user_id", F.explode(F.array(*cells)).alias("c")).select(
-        "user_id", "c.metric", "c.month", "c.txn_count"
-    )
+    cells = ", ".join(f"'{k}', DATE'{mo.isoformat()}', {k}_{month_label(mo)}" for k in metrics for mo in months)
+    return wide.selectExpr("user_id", f"stack({len(metrics) * len(months)}, {cells}) AS (metric, month, txn_count)")
 
 
 def cohort_report(cohort: DataFrame, eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date],
