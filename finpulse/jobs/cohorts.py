@@ -53,22 +53,27 @@ def balance_snapshot_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_balance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median across users of each user's greatest day counter."""
     return B.median_balance_days(Tables(spark, data_dir).eod_balance)
 
 
 def balance_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total daily average balance, summed per-user day counters and user count."""
     return B.balance_totals(Tables(spark, data_dir).eod_balance)
 
 
 def median_user_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median of per-user summed daily average balance, with day and user totals."""
     return B.median_user_balance(Tables(spark, data_dir).eod_balance)
 
 
 def funded_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of users whose summed daily average balance is above zero."""
     return B.funded_users(Tables(spark, data_dir).eod_balance)
 
 
 def balance_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 highest and 10 lowest users by summed daily average balance."""
     return B.balance_extremes(Tables(spark, data_dir).eod_balance)
 
 
@@ -78,18 +83,22 @@ def balance_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First account-creation date per user for the June 2021 signup window."""
     return K.signup_cohort(Tables(spark, data_dir).onboarding, PERIODS.cohort_start, PERIODS.cohort_end)
 
 
 def kyc_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-account users classified ETB (KYC within 30 minutes) or VKYC."""
     return K.kyc_mode(Tables(spark, data_dir).onboarding)
 
 
 def kyc_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users holding a full account, flagged FKYC."""
     return K.kyc_flag(Tables(spark, data_dir).onboarding)
 
 
 def kyc_time_known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KYC duration in seconds for bank-known customers, per qualifying earlier report date."""
     t = Tables(spark, data_dir)
     return K.kyc_time_known_customers(t.onboarding, t.credit_reports)
 
@@ -171,10 +180,12 @@ def cohort_report_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct Home-screen viewers of the active window."""
     return A.screen_viewers(Tables(spark, data_dir).app_events, PERIODS.active_start, PERIODS.active_end)
 
 
 def transacting_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users with a strictly eligible transaction in the active window."""
     return A.transacting_users(Tables(spark, data_dir).ledger, PERIODS.active_start, PERIODS.active_end)
 
 
@@ -197,6 +208,7 @@ def active_users_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct Home-screen viewers per day over the whole event history."""
     return A.daily_active_users_approx(Tables(spark, data_dir).app_events)
 
 
@@ -206,24 +218,30 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_deposit_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: off-app vs in-app deposits on the first ten dates from the check date."""
     return Q.daily_deposit_split(LG.eligible_rows(Tables(spark, data_dir).ledger), PERIODS.deposit_check_from)
 
 
 def daily_channel_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: in-app deposits through the main channels on the latest ten dates."""
     return Q.daily_channel_deposits(LG.transaction_facts(LG.eligible_rows(Tables(spark, data_dir).ledger)))
 
 
 def reversal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: statuses and payer narrations of UPI deposits mentioning reversal or refund."""
     return Q.reversal_audit(Tables(spark, data_dir).ledger)
 
 
 def settled_deposit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: distinct deposits at their newest settled, external, clean version."""
     return Q.settled_deposit_count(Tables(spark, data_dir).ledger)
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: the most repeated user ids in demographics."""
     return Q.duplicate_key_check(Tables(spark, data_dir).demographics, "userid")
 
 
 def cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data check: rows beside distinct users of the June activity cohort report."""
     return Q.cardinality_check(_activity_report(Tables(spark, data_dir)))

@@ -30,46 +30,57 @@ def ltv_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ltv_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sums of revenue lines, cost lines, net expense, net revenue and CLV in the window."""
     return P.ltv_components(_window(Tables(spark, data_dir)))
 
 
 def ltv_expense_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of each cost line in net expense."""
     return P.ltv_expense_share(P.ltv_components(_window(Tables(spark, data_dir))))
 
 
 def ltv_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-window card amount and count, users, reward cost and summed balance."""
     return P.ltv_totals(_window(Tables(spark, data_dir)))
 
 
 def ltv_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly users, balances, card activity, expense, revenue and CLV over the whole table."""
     return P.ltv_monthly_kpis(Tables(spark, data_dir).ltv_monthly)
 
 
 def user_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised lifetime value per user over the window."""
     return P.user_clv(_window(Tables(spark, data_dir)))
 
 
 def profitable_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of users with strictly positive total CLV over the whole table."""
     return P.profitable_users(Tables(spark, data_dir).ltv_monthly)
 
 
 def clv_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least and greatest per-user total CLV over the whole table."""
     return P.clv_range(Tables(spark, data_dir).ltv_monthly)
 
 
 def clv_distribution_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of per-user CLV over the window."""
     return P.clv_distribution_by_user(P.user_clv(_window(Tables(spark, data_dir))))
 
 
 def clv_distribution_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of monthly CLV totals over the window."""
     return P.clv_distribution_by_month(_window(Tables(spark, data_dir)))
 
 
 def clv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per twelve-bin CLV label over the window."""
     return P.clv_histogram(P.user_clv(_window(Tables(spark, data_dir))))
 
 
 def clv_histogram_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, users per twelve-bin label of that month's CLV."""
     return P.clv_histogram_monthly(_window(Tables(spark, data_dir)))
 
 
@@ -97,6 +108,7 @@ def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ltv_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five example user-months whose acquisition source is the text 'None'."""
     return P.ltv_examples(Tables(spark, data_dir).ltv_monthly)
 
 
@@ -110,20 +122,24 @@ def value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per value segment."""
     return S.segment_sizes(_segments(Tables(spark, data_dir)))
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, user-months, card activity and balance per value segment."""
     t = Tables(spark, data_dir)
     return S.segment_profile(_window(t), _segments(t))
 
 
 def segment_profile_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment profile split by onboarding month."""
     t = Tables(spark, data_dir)
     return S.segment_profile(_window(t), _segments(t), by=["ob_month"])
 
 
 def segment_profile_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment profile split by acquisition source for the allow-list."""
     t = Tables(spark, data_dir)
     return S.segment_profile(_window(t), _segments(t), by=["media_source"], sources=C.SOURCE_ALLOW_LIST)
 
@@ -137,6 +153,7 @@ def _classified(t: Tables) -> DataFrame:
 
 
 def segment_card_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debit-card activity per segment split into deposits and withdrawals."""
     t = Tables(spark, data_dir)
     return S.segment_card_activity(
         _detail(t), _segments(t), ["transaction_type", "debit_card_txn_type", "debit_card_txn_scope"],
@@ -159,6 +176,7 @@ def _card_by_scope_from_tagged(tagged: DataFrame) -> DataFrame:
 
 
 def segment_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, reward-months and the seven point totals per segment."""
     t = Tables(spark, data_dir)
     return S.segment_rewards(R.rewards_monthly(t.user_rewards), _segments(t))
 
@@ -173,36 +191,43 @@ def credit_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per credit band, the NULL band included."""
     return S.credit_band_distribution(_bands(Tables(spark, data_dir)))
 
 
 def segment_by_credit_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per value segment and credit band."""
     t = Tables(spark, data_dir)
     bands = _bands(t).withColumnRenamed("userid", "user_id")
     return S.segment_users_by(_segments(t), bands, "bureau_score_band")
 
 
 def membership_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct membership levels of users present in the value window."""
     t = Tables(spark, data_dir)
     return S.membership_levels(t.membership, _window(t))
 
 
 def segment_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per value segment and membership level."""
     t = Tables(spark, data_dir)
     return S.segment_users_by(_segments(t), S.membership_levels(t.membership, _window(t)), "membership_level")
 
 
 def float_revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and balance revenue of premium versus other members."""
     t = Tables(spark, data_dir)
     window = _window(t)
     return S.float_revenue_by_tier(S.membership_levels(t.membership, window), window)
 
 
 def segment_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per value segment and greatest income slab."""
     t = Tables(spark, data_dir)
     return S.segment_users_by(_segments(t), S.income_slabs(t.demographics), "incomeslab")
 
 
 def segment_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition sources of low-value users, most users first."""
     t = Tables(spark, data_dir)
     return S.segment_top_sources(_window(t), _segments(t))
