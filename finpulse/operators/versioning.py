@@ -1,32 +1,44 @@
 """Version choice over versioned logs, and first / newest row per key.
 
-All operators use one window over the key: a single hash shuffle on the key,
-no self-join. Rows with a NULL key never qualify, which also keeps a hot NULL
-key out of the shuffle partitions that matter.
+No operator here uses a window: a window must hold a whole key group in one
+task, so one hot key (a third of a table, say) would sit in a single task's
+memory. Instead:
+
+* version choice aggregates the greatest version per key with map-side partial
+  aggregation (a hot key collapses to one row per input split), then joins
+  the rows back on the key and keeps those at that version. The join streams
+  the rows past a single partner row per key, and adaptive execution can split
+  a skewed key's partition;
+* one-row-per-key picks take ``min`` / ``max`` of a struct of the ordering
+  terms followed by the row, which is also partially aggregated.
+
+Rows with a NULL key never qualify.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_K = "__version_key"
 _V = "__version_pick"
 
 
+def _rows_at(rows: DataFrame, newest: DataFrame, key: str, version: str) -> DataFrame:
+    joined = rows.join(newest, rows[key] == newest[_K], "inner")
+    return joined.where(F.col(version) == F.col(_V)).select(*[rows[c] for c in rows.columns])
+
+
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
     """Every row tied at its key's greatest non-NULL version (bag semantics).
 
     Rows with a NULL key or version drop out; ties are all kept.
     """
-    w = Window.partitionBy(key)
-    return (
-        df.where(F.col(key).isNotNull() & F.col(version).isNotNull())
-        .withColumn(_V, F.max(version).over(w))
-        .where(F.col(version) == F.col(_V))
-        .drop(_V)
-    )
+    rows = df.where(F.col(key).isNotNull() & F.col(version).isNotNull())
+    newest = rows.groupBy(F.col(key).alias(_K)).agg(F.max(version).alias(_V))
+    return _rows_at(rows, newest, key, version)
 
 
 def latest_eligible_version(df: DataFrame, key: str, version: str, eligible: Column) -> DataFrame:
@@ -36,30 +48,36 @@ def latest_eligible_version(df: DataFrame, key: str, version: str, eligible: Col
     version does not hide an older eligible one; keys without an eligible,
     versioned row vanish.
     """
-    w = Window.partitionBy(key)
-    return (
-        df.where(F.col(key).isNotNull())
-        .withColumn(_V, F.max(F.when(eligible, F.col(version))).over(w))
-        .where(F.col(version) == F.col(_V))
-        .drop(_V)
+    rows = df.where(F.col(key).isNotNull())
+    newest = (
+        rows.groupBy(F.col(key).alias(_K))
+        .agg(F.max(F.when(eligible, F.col(version))).alias(_V))
+        .where(F.col(_V).isNotNull())
     )
+    return _rows_at(rows, newest, key, version)
 
 
-def _pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    rn = "__row_pick"
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], newest: bool) -> DataFrame:
+    terms = []
+    for i, c in enumerate(order):
+        c = F.col(c) if isinstance(c, str) else c
+        # Nulls last in both directions: a leading flag sorts present values first.
+        flag = c.isNotNull() if newest else c.isNull()
+        terms += [flag.alias(f"f{i}"), c.alias(f"o{i}")]
+    packed = F.struct(*terms, F.struct(*[F.col(c) for c in df.columns]).alias("row"))
+    agg = F.max(packed) if newest else F.min(packed)
+    return df.groupBy(*keys).agg(agg.alias("__pick")).select("__pick.row.*")
 
 
-def newest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Exactly one row per key: the first under ``order`` (give descending, nulls-last terms).
+def newest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Exactly one row per key: greatest ``order`` terms first (each descending, NULLs last).
 
-    The rank filter sits next to its window, so Spark plans a per-group limit
-    before the final window.
+    Rows equal on every ordering term resolve to the greatest whole row, so the
+    pick is deterministic.
     """
-    return _pick_one(df, keys, order)
+    return _pick(df, keys, order, newest=True)
 
 
-def oldest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Exactly one row per key: the first under ``order`` (give ascending, nulls-last terms)."""
-    return _pick_one(df, keys, order)
+def oldest_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Exactly one row per key: least ``order`` terms first (each ascending, NULLs last)."""
+    return _pick(df, keys, order, newest=False)

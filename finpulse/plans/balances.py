@@ -13,9 +13,8 @@ from finpulse.operators.versioning import newest_row_per_key
 MONEY_SUM = "decimal(38,2)"
 
 
-def posting_order():
-    """Newest posting first (NULL time last), then the greater balance (NULL last)."""
-    return [F.col("cbs_txn_date").desc_nulls_last(), F.col("current_balance").desc_nulls_last()]
+# Newest posting first (NULL time last), then the greater balance (NULL last).
+POSTING_ORDER = ("cbs_txn_date", "current_balance")
 
 
 def balance_snapshot(account_balance: DataFrame, on: dt.date | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def balance_snapshot(account_balance: DataFrame, on: dt.date | None = None) -> D
     """
     day = F.lit(on) if on is not None else account_balance.select(F.max("update_date")).scalar()
     rows = account_balance.where(F.col("update_date") == day)
-    return newest_row_per_key(rows, ["user_id", "account_id", "update_date"], posting_order())
+    return newest_row_per_key(rows, ["user_id", "account_id", "update_date"], POSTING_ORDER)
 
 
 def user_balances(snapshot: DataFrame) -> DataFrame:

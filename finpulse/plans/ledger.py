@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpulse.functions.columns import in_range, txn_time
@@ -130,11 +130,11 @@ def quality_summary(ledger: DataFrame) -> DataFrame:
     cols = [f.name for f in LEDGER.fields]
     rows = ledger.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     n = F.col("__n")
-    per_id = (
-        rows.where(F.col(KEY).isNotNull())
-        .withColumn("__mv", F.max(VERSION).over(Window.partitionBy(KEY)))
-        .groupBy(KEY)
-        .agg(F.count(F.when(F.col(VERSION) == F.col("__mv"), 1)).alias("__at_max"))
+    # Per id: how many distinct rows share its newest version (max_by keeps this partial-aggregated).
+    per_version = rows.where(F.col(KEY).isNotNull()).groupBy(KEY, VERSION).agg(F.count(F.lit(1)).alias("__rows"))
+    per_id = per_version.groupBy(KEY).agg(
+        F.max_by(F.when(F.col(VERSION).isNotNull(), F.col("__rows")), F.struct(F.col(VERSION).isNotNull(), F.col(VERSION)))
+        .alias("__at_max")
     )
     id_stats = per_id.select(
         F.struct(

@@ -150,12 +150,7 @@ def credit_bands(credit_reports: DataFrame, onboarding: DataFrame, product: str
     picked = oldest_row_per_key(
         reports,
         ["userid"],
-        [
-            F.col("report_order_date").try_cast("date").asc_nulls_last(),
-            whole_number("bureau_score").asc_nulls_last(),
-            F.col("bureau_score").asc_nulls_last(),
-            F.col("report_order_date").asc_nulls_last(),
-        ],
+        [F.col("report_order_date").try_cast("date"), whole_number("bureau_score")],
     )
     return picked.select("userid", credit_band(F.col("bureau_score")).alias("bureau_score_band"))
 

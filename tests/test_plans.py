@@ -1,5 +1,5 @@
-"""Plan shape: built-in expressions only, one ledger scan, no Expand in the matrix,
-filters and column pruning reach the Parquet scan."""
+"""Plan shape: built-in expressions only, no windows (which hold a whole key group in
+one task), no Expand in the matrix, filters and column pruning reach the Parquet scan."""
 
 from finpulse.jobs import cards, cohorts, ledger
 
@@ -20,10 +20,16 @@ def test_batch_reports_use_no_python_evaluation(spark):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_activity_matrix_scans_ledger_once_without_expand(spark):
+def test_activity_matrix_has_no_window_or_expand(spark):
     text = plan_text(cohorts.activity_matrix(spark, data()))
-    assert text.count("ledger.parquet") == 1
     assert "Expand" not in text
+    assert "Window" not in text
+
+
+def test_version_choice_reads_the_ledger_twice_at_most(spark):
+    text = plan_text(ledger.ledger_eligible_versions(spark, data()))
+    assert text.count("ledger.parquet") <= 2
+    assert "Window" not in text
 
 
 def test_monthly_pnl_prunes_columns_and_pushes_filters(spark):
