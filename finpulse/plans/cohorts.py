@@ -143,38 +143,42 @@ METRICS: tuple[str, ...] = (
 )
 
 
-def monthly_counts(eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date]) -> DataFrame:
-    """Per (user, month): distinct transactions matching each metric.
+def _transaction_flags(eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date]) -> DataFrame:
+    """One row per (user, month, transaction) with a 0/1 flag per metric.
 
     Months outside ``months`` collapse into a NULL month so that users whose
     facts all lie elsewhere still get a row (and so zeros, not NULLs, later).
-    Grouping by (user, month, transaction) reuses the hash partitioning on the
-    transaction id from version choice; the per-(user, month) sum is partially
-    aggregated map-side.
+    Flags are partially aggregated map-side before the shuffle.
     """
     conds = _metric_conditions()
     first, last = min(months), max(months)
     m = month_start("txn_date")
     month = F.when(m.between(F.lit(first), F.lit(last)), m)
-    per_txn = (
+    return (
         eligible.where(F.col("user_id").isNotNull())
         .select("user_id", "reconciliation_id", month.alias("month"),
                 *[F.coalesce(conds[k], F.lit(False)).cast("int").alias(k) for k in metrics])
         .groupBy("user_id", "month", "reconciliation_id")
         .agg(*[F.max(k).alias(k) for k in metrics])
     )
-    return per_txn.groupBy("user_id", "month").agg(*[F.sum(k).cast("bigint").alias(k) for k in metrics])
+
+
+def monthly_counts(eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date]) -> DataFrame:
+    """Per (user, month): distinct transactions matching each metric (NULL month = outside ``months``)."""
+    flags = _transaction_flags(eligible, metrics, months)
+    return flags.groupBy("user_id", "month").agg(*[F.sum(k).cast("bigint").alias(k) for k in metrics])
 
 
 def matrix_wide(eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date]) -> DataFrame:
     """One row per user with any eligible transaction; columns ``<metric>_<yyyy_mm>``, 0 when empty.
 
-    The pivot runs on per-(user, month) counts, so its input is already
-    reduced; the output projection is passed as SQL text in one call, which
-    keeps plan construction cheap for a couple of hundred columns.
+    The pivot sums the per-transaction flags: Spark first sums them per
+    (user, month), partially aggregated, then places each month's sums in its
+    column per user. The output projection is passed as SQL text in one call,
+    which keeps plan construction cheap for a couple of hundred columns.
     """
-    counts = monthly_counts(eligible, metrics, months)
-    wide = counts.groupBy("user_id").pivot("month", list(months)).agg(*[F.sum(k).alias(k) for k in metrics])
+    flags = _transaction_flags(eligible, metrics, months)
+    wide = flags.groupBy("user_id").pivot("month", list(months)).agg(*[F.sum(k).alias(k) for k in metrics])
     cols = []
     for k in metrics:
         for mo in months:
