@@ -3,17 +3,16 @@
     python -m finpulse list
     python -m finpulse run card_monthly_pnl --data /path/to/tables [--show 20] [--out /path/result.parquet]
 
-The Spark session is taken from the environment (``spark-submit`` settings or a
-local session); results are printed or written as Parquet.
+The session gets the settings of :func:`finpulse.session.cluster_conf` (AQE,
+partition sizing, skew handling); results are printed or written as Parquet.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from finpulse.jobs.registry import JOBS
+from finpulse.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -25,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--out", help="write the report as Parquet to this new path")
+    run.add_argument("--input-bytes", type=int, help="total input size, to size shuffle partitions")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
 
-    spark = SparkSession.builder.appName(f"finpulse-{args.job}").getOrCreate()
+    spark = build_session(f"finpulse-{args.job}", input_bytes=args.input_bytes)
     df = JOBS[args.job](spark, args.data)
     if args.out:
         df.write.parquet(args.out)
