@@ -38,7 +38,7 @@ from finpulse.streaming.commits import CommittedTable
 # workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DELTA_SCHEMA = StructType(
+TOTALS_SCHEMA = StructType(
     [
         StructField("month_date", DateType()),
         StructField("n_rows", LongType()),
@@ -50,58 +50,57 @@ DELTA_SCHEMA = StructType(
         StructField("gross_profit_n", LongType()),
     ]
 )
+# The state step emits the month as ISO text; the fold turns it back into a date.
+DELTA_SCHEMA = StructType([StructField("month_key", StringType()), *TOTALS_SCHEMA.fields[1:]])
 STATE_SCHEMA = StructType([StructField("version", StringType()), StructField("contributions", StringType())])
 MEASURES = ("revenue", "expense", "gross_profit")
+INPUT_COLUMNS = ("version", "month_key", "is_priced", *MEASURES)
 
 
-def _contributions(rows: pd.DataFrame) -> dict:
-    """Per-month sums and non-NULL counts of the priced rows in ``rows``."""
+def _contributions(rows: list[tuple]) -> dict:
+    """Per-month ``[n_rows, revenue, revenue_n, expense, expense_n, gross_profit, gross_profit_n]``
+    of the priced rows among ``rows`` (tuples in ``INPUT_COLUMNS`` order)."""
     out: dict = {}
-    for rec in rows[rows["is_priced"]].itertuples(index=False):
-        key = None if rec.month_date is None or pd.isna(rec.month_date) else rec.month_date.isoformat()
-        acc = out.setdefault(key, {"n_rows": 0, **{m: Decimal(0) for m in MEASURES}, **{m + "_n": 0 for m in MEASURES}})
-        acc["n_rows"] += 1
-        for m in MEASURES:
-            v = getattr(rec, m)
-            if v is not None and not (isinstance(v, float) and pd.isna(v)):
-                acc[m] += Decimal(v)
-                acc[m + "_n"] += 1
+    for _, month, is_priced, *values in rows:
+        if not is_priced:
+            continue
+        acc = out.get(month)
+        if acc is None:
+            acc = out[month] = [0, Decimal(0), 0, Decimal(0), 0, Decimal(0), 0]
+        acc[0] += 1
+        for i, v in enumerate(values):
+            if v is not None and v == v:
+                acc[1 + 2 * i] += Decimal(v)
+                acc[2 + 2 * i] += 1
     return out
 
 
 def _encode(contrib: dict) -> str:
-    return json.dumps({k if k is not None else "": {n: str(v) for n, v in acc.items()} for k, acc in contrib.items()})
+    return json.dumps([[k, [str(v) for v in acc]] for k, acc in contrib.items()])
 
 
 def _decode(text: str) -> dict:
-    raw = json.loads(text)
-    out = {}
-    for k, acc in raw.items():
-        out[k or None] = {n: (Decimal(v) if n in MEASURES else int(v)) for n, v in acc.items()}
-    return out
-
+    return {k: [Decimal(v) if i % 2 else int(v) for i, v in enumerate(acc)] for k, acc in json.loads(text)}
 
-def _rows(contrib: dict, sign: int) -> list[dict]:
-    import datetime as dt
 
-    rows = []
-    for k, acc in contrib.items():
-        row = {"month_date": dt.date.fromisoformat(k) if k else None, "n_rows": sign * acc["n_rows"]}
-        for m in MEASURES:
-            row[m] = sign * acc[m]
-            row[m + "_n"] = sign * acc[m + "_n"]
-        rows.append(row)
-    return rows
+def _rows(contrib: dict, sign: int) -> list[tuple]:
+    return [(k, *(sign * v for v in acc)) for k, acc in contrib.items()]
 
 
 def keep_current_version(key, batches, state):
-    """State step per transaction: emit retract/add deltas when its current version changes."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf["version"].max()
+    """State step per transaction: emit retract/add deltas when its current version changes.
+
+    Works on plain lists; pandas is touched only to read the arriving columns
+    and to build the (rare) output frame, which keeps the per-key cost low.
+    """
+    rows: list[tuple] = []
+    for pdf in batches:
+        rows.extend(zip(*(pdf[c].tolist() for c in INPUT_COLUMNS)))
+    newest = max(r[0] for r in rows)
     old_version, old = (state.get[0], _decode(state.get[1])) if state.exists else (None, {})
     if old_version is not None and newest < old_version:
         return
-    arrived = _contributions(pdf[pdf["version"] == newest])
+    arrived = _contributions([r for r in rows if r[0] == newest])
     if old_version is None or newest > old_version:
         deltas = _rows(old, -1) + _rows(arrived, 1)
         state.update((newest, _encode(arrived)))
@@ -110,10 +109,10 @@ def keep_current_version(key, batches, state):
         merged = dict(old)
         for k, acc in arrived.items():
             base = merged.get(k)
-            merged[k] = acc if base is None else {n: base[n] + acc[n] for n in acc}
+            merged[k] = acc if base is None else [a + b for a, b in zip(base, acc)]
         state.update((old_version, _encode(merged)))
     if deltas:
-        yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames())
+        yield pd.DataFrame.from_records(deltas, columns=DELTA_SCHEMA.fieldNames())
 
 
 def monthly_deltas(stream: DataFrame, rate_card: C.RateCard = C.RateCard()) -> DataFrame:
@@ -122,7 +121,8 @@ def monthly_deltas(stream: DataFrame, rate_card: C.RateCard = C.RateCard()) -> D
     # The text form of a zone-less timestamp sorts like the timestamp itself.
     priced = with_pricing(rows.withColumn("version", F.col("updated_at").cast("string")), rate_card, keep=["version"])
     return (
-        priced.select("reconciliation_id", "version", "month_date", "is_priced", *MEASURES)
+        priced.withColumn("month_key", F.col("month_date").cast("string"))
+        .select("reconciliation_id", *INPUT_COLUMNS)
         .groupBy("reconciliation_id")
         .applyInPandasWithState(keep_current_version, DELTA_SCHEMA, STATE_SCHEMA, "append",
                                 GroupStateTimeout.NoTimeout)
@@ -134,8 +134,9 @@ def _fold(totals: CommittedTable):
         last = totals.last_batch()
         if last is not None and batch_id <= last:
             return
-        sums = [F.sum(c).alias(c) for c in DELTA_SCHEMA.fieldNames() if c != "month_date"]
-        merged = totals.read().unionByName(batch.select(*DELTA_SCHEMA.fieldNames())).groupBy("month_date").agg(*sums)
+        sums = [F.sum(c).alias(c) for c in TOTALS_SCHEMA.fieldNames() if c != "month_date"]
+        arrived = batch.select(F.col("month_key").cast("date").alias("month_date"), *DELTA_SCHEMA.fieldNames()[1:])
+        merged = totals.read().unionByName(arrived).groupBy("month_date").agg(*sums)
         totals.commit(merged, batch_id)
 
     return fold
@@ -170,7 +171,7 @@ def run_card_pnl_stream(spark: SparkSession, source: str, file_glob: str = "*.pa
     read again, and folded batches are not applied twice.
     """
     base = state_root(spark, "card_pnl_stream", f"{source}/{file_glob}", root)
-    totals = CommittedTable(spark, f"{base}/totals", DELTA_SCHEMA)
+    totals = CommittedTable(spark, f"{base}/totals", TOTALS_SCHEMA)
     stream = (
         spark.readStream.schema(LEDGER)
         .option("maxFilesPerTrigger", max_files_per_trigger)
