@@ -3,7 +3,7 @@
 "Priced rows" are current ledger rows (newest version, ties kept) that are card
 withdrawals, classified by use, type and scope and priced from the rate card.
 Pricing is a CASE expression, so the priced rows come out of the same stage as
-the version window with no join.
+the version-choice join with no further join.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def card_overview_from(rows: DataFrame) -> DataFrame:
 
     Distinct counts avoid the row-multiplying Expand of many DISTINCT
     aggregates: transactions are reduced per id on the partitioning the version
-    window already made, and users are reduced per customer with map-side
+    choice join already made, and users are reduced per customer with map-side
     partial aggregation (which absorbs a hot customer). Amounts are summed per
     row, so tied versions add twice but count once. ``rows`` is the output of
     :func:`with_pricing`.

@@ -3,9 +3,10 @@ channel inference and a load-time quality summary.
 
 The ledger holds one row per version of a transaction. Reports never filter by
 date, user or status before choosing versions: that would revive superseded
-versions. Version choice is one window over ``reconciliation_id``; the
-aggregations that follow group by keys containing it, so they reuse that hash
-partitioning instead of shuffling again.
+versions. Version choice takes the greatest version per ``reconciliation_id``
+with map-side partial aggregation and joins the rows back on the id; the
+aggregations that follow group by keys containing the id, so they reuse the
+join's hash partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
