@@ -79,15 +79,20 @@ def card_overview(current: DataFrame, rate_card: C.RateCard = C.RateCard()) -> D
 def card_overview_from(rows: DataFrame) -> DataFrame:
     """One-row dashboard of all, withdrawal and priced volumes, revenue, expense and profit.
 
-    Distinct counts avoid the row-multiplying Expand of many DISTINCT
-    aggregates: transactions are reduced per id on the partitioning the version
-    choice join already made, and users are reduced per customer with map-side
-    partial aggregation (which absorbs a hot customer). Amounts are summed per
-    row, so tied versions add twice but count once. ``rows`` is the output of
-    :func:`with_pricing`.
+    One pass: a grouping-sets aggregate reduces the rows per transaction id and,
+    in the same aggregate, per customer (a constant 2x Expand that feeds
+    straight into map-side partial aggregation, so a hot id or customer
+    collapses before the shuffle). A final one-row reduce splits the two sets
+    by ``grouping_id``. This avoids both the row-multiplying Expand of many
+    DISTINCT aggregates and a second scan and version choice for the user
+    counts. Amounts are summed per row, so tied versions add twice but count
+    once. ``rows`` is the output of :func:`with_pricing`.
     """
     amt = F.col("transaction_amount")
-    per_id = rows.groupBy("reconciliation_id").agg(
+    reduced = rows.groupingSets(
+        [["reconciliation_id"], ["customer_id"]], "reconciliation_id", "customer_id"
+    ).agg(
+        F.grouping_id().alias("set_id"),
         F.sum(amt).alias("total_amt"),
         F.sum(F.when(F.col("is_withdrawal"), amt)).alias("debit_amt"),
         F.sum(F.when(F.col("is_priced"), amt)).alias("revenue_amt"),
@@ -97,38 +102,39 @@ def card_overview_from(rows: DataFrame) -> DataFrame:
         F.max(F.col("is_withdrawal").cast("int")).alias("w"),
         F.max(F.col("is_priced").cast("int")).alias("p"),
     )
-    users = (
-        rows.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max(F.col("is_withdrawal").cast("int")).alias("w"), F.max(F.col("is_priced").cast("int")).alias("p"))
-        .select(
-            F.struct(
-                F.count(F.lit(1)).alias("total"),
-                F.coalesce(F.sum("w"), F.lit(0)).alias("debit"),
-                F.coalesce(F.sum("p"), F.lit(0)).alias("revenue"),
-            )
-        )
-        .scalar()
+    # grouping_id sets a bit for each column left out of the set: customer -> 1, id -> 2.
+    txn = F.col("set_id") == 1
+    user = (F.col("set_id") == 2) & F.col("customer_id").isNotNull()
+
+    def on(cond: Column, c: str) -> Column:
+        return F.sum(F.when(cond, F.col(c)))
+
+    totals = reduced.agg(
+        F.count(F.when(user, 1)).alias("total_user"),
+        F.count(F.when(txn, 1)).alias("total_txn_count"),
+        on(txn, "total_amt").alias("total_txn_amt"),
+        on(user, "w").alias("debit_user"),
+        on(txn, "w").alias("debit_txn_count"),
+        on(txn, "debit_amt").alias("debit_txn_amt"),
+        on(user, "p").alias("revenue_user"),
+        on(txn, "p").alias("revenue_txn_count"),
+        on(txn, "revenue_amt").alias("revenue_txn_amt"),
+        on(txn, "revenue").alias("revenue"),
+        on(txn, "expense").alias("expense"),
+        on(txn, "gross_profit").alias("gross_profit"),
     )
-    return per_id.agg(
-        F.count(F.lit(1)).alias("total_txn_count"),
-        F.sum("total_amt").alias("total_txn_amt"),
-        F.sum("w").alias("debit_txn_count"),
-        F.sum("debit_amt").alias("debit_txn_amt"),
-        F.sum("p").alias("revenue_txn_count"),
-        F.sum("revenue_amt").alias("revenue_txn_amt"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("expense").alias("expense"),
-        F.sum("gross_profit").alias("gross_profit"),
-    ).select(
-        users["total"].cast("bigint").alias("total_user"),
-        F.col("total_txn_count").cast("bigint"),
+    def counts(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+    return totals.select(
+        counts("total_user"),
+        counts("total_txn_count"),
         round_whole(F.col("total_txn_amt")).alias("total_txn_amt"),
-        users["debit"].cast("bigint").alias("debit_user"),
-        F.coalesce(F.col("debit_txn_count"), F.lit(0)).cast("bigint").alias("debit_txn_count"),
+        counts("debit_user"),
+        counts("debit_txn_count"),
         round_whole(F.col("debit_txn_amt")).alias("debit_txn_amt"),
-        users["revenue"].cast("bigint").alias("revenue_user"),
-        F.coalesce(F.col("revenue_txn_count"), F.lit(0)).cast("bigint").alias("revenue_txn_count"),
+        counts("revenue_user"),
+        counts("revenue_txn_count"),
         round_whole(F.col("revenue_txn_amt")).alias("revenue_txn_amt"),
         round_whole(F.col("revenue")).alias("revenue"),
         round_whole(F.col("expense")).alias("expense"),

@@ -38,5 +38,25 @@ def test_monthly_pnl_prunes_columns_and_pushes_filters(spark):
     assert "account_id" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_overview_avoids_expand(spark):
-    assert "Expand" not in plan_text(cards.card_overview_report(spark, data()))
+def test_overview_reads_the_ledger_once_and_doubles_rows_at_most(spark):
+    df = cards.card_overview_report(spark, data())
+    text = plan_text(df)
+    # One version choice: the rows and the per-id maxima, no second pass for user counts.
+    assert text.count("ledger.parquet") <= 2
+    assert "Subquery" not in text
+    # The only Expand is the two-set (id, customer) one, not one projection per DISTINCT.
+    expands = [n for n in _nodes(df) if n.nodeName() == "Expand"]
+    assert len(expands) == 1 and expands[0].projections().size() == 2
+
+
+def _nodes(df):
+    """Every node of the executed plan (descending into adaptive plans)."""
+    out, todo = [], [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        out.append(node)
+        children = node.children()
+        todo.extend(children.apply(i) for i in range(children.size()))
+    return out
