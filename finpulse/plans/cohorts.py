@@ -3,8 +3,8 @@ the cohort reports built from them.
 
 The activity matrix counts, per user, metric and month, the distinct eligible
 transactions matching each of fifteen overlapping metrics. It is computed in a
-single pass over the eligible rows: flags per (user, month, transaction) on
-the partitioning the version-choice join already made, counts per (user, month)
+single pass over the eligible rows: flags per (user, month, transaction)
+reduced map-side after the version-choice join, counts per (user, month)
 with map-side partial aggregation, then one pivot per user. No DISTINCT
 aggregate is used, so there is no row-multiplying Expand.
 """

@@ -4,9 +4,11 @@ channel inference and a load-time quality summary.
 The ledger holds one row per version of a transaction. Reports never filter by
 date, user or status before choosing versions: that would revive superseded
 versions. Version choice takes the greatest version per ``reconciliation_id``
-with map-side partial aggregation and joins the rows back on the id; the
-aggregations that follow group by keys containing the id, so they reuse the
-join's hash partitioning instead of shuffling again.
+with map-side partial aggregation and joins the rows back on the id at that
+version. The optimizer makes the version part of the join key, so the rows are
+hashed by (version, id): a hot id's older versions spread over many tasks and
+adaptive execution can split its newest-version rows. The aggregations that
+follow reduce map-side before their own shuffle.
 """
 
 from __future__ import annotations
