@@ -172,3 +172,39 @@ def test_dashboard_under_skew_matches_sql(spark, rows, scratch_dir):
         df = cards.card_overview(latest_version(spark.read.parquet(path), "reconciliation_id", "updated_at"))
         got = spark_rows(df)
     assert_same_rows(got, want, df.columns)
+
+
+@pytest.mark.parametrize("accuracy", [100, 100_000])
+def test_exact_quartiles_with_a_hot_value(spark, accuracy):
+    """Quartiles equal numpy's linear interpolation whether the band comes from the
+    sketch (groups above ``accuracy``) or is the whole group."""
+    import numpy as np
+
+    from finpulse.operators.aggregates import describe_numeric
+
+    rng = random.Random(3)
+    data = []
+    for i in range(30000):
+        g = "big" if i % 3 else "hot"
+        v = 100.0 if (g == "hot" and i % 2 == 0) else (None if i % 17 == 0 else rng.uniform(-50, 5000))
+        data.append((g, v))
+    data += [("tiny", 5.0), ("tiny", None), ("nulls", None), (None, 7.0), (None, 9.0)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(8)
+
+    got = {r["g"]: r for r in describe_numeric(df, "v", by=["g"], accuracy=accuracy).collect()}
+    assert set(got) == {g for g, _ in data}
+    for g, r in got.items():
+        vals = [v for gg, v in data if gg == g and v is not None]
+        assert r.n == len(vals)
+        if vals:
+            want = np.percentile(vals, [25, 50, 75])
+            for a, b in zip((r.p25, r.p50, r.p75), want):
+                assert abs(a - b) <= 1e-9 * max(1.0, abs(b))
+        else:
+            assert (r.p25, r.p50, r.p75) == (None, None, None)
+
+    everything = [v for _, v in data if v is not None]
+    (row,) = describe_numeric(df, "v", accuracy=accuracy).collect()
+    assert row.n == len(everything) and abs(row.p50 - np.percentile(everything, 50)) < 1e-9
+    (empty,) = describe_numeric(df.where("false"), "v", accuracy=accuracy).collect()
+    assert empty.n == 0 and empty.p50 is None
