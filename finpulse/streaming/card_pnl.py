@@ -57,10 +57,10 @@ MEASURES = ("revenue", "expense", "gross_profit")
 INPUT_COLUMNS = ("version", "month_key", "is_priced", *MEASURES)
 
 
-def _contributions(rows: list[tuple]) -> dict:
+def _contributions(rows, out: dict | None = None) -> dict:
     """Per-month ``[n_rows, revenue, revenue_n, expense, expense_n, gross_profit, gross_profit_n]``
-    of the priced rows among ``rows`` (tuples in ``INPUT_COLUMNS`` order)."""
-    out: dict = {}
+    of the priced rows among ``rows`` (tuples in ``INPUT_COLUMNS`` order), added into ``out``."""
+    out = {} if out is None else out
     for _, month, is_priced, *values in rows:
         if not is_priced:
             continue
@@ -90,17 +90,28 @@ def _rows(contrib: dict, sign: int) -> list[tuple]:
 def keep_current_version(key, batches, state):
     """State step per transaction: emit retract/add deltas when its current version changes.
 
-    Works on plain lists; pandas is touched only to read the arriving columns
-    and to build the (rare) output frame, which keeps the per-key cost low.
+    The arriving rows are folded chunk by chunk into the newest version seen
+    and its per-month sums, so a transaction with very many arriving rows
+    never sits whole in the worker's memory. Works on plain lists; pandas is
+    touched only to read the arriving columns and to build the (rare) output
+    frame, which keeps the per-key cost low.
     """
-    rows: list[tuple] = []
+    newest = None
+    arrived: dict = {}
     for pdf in batches:
-        rows.extend(zip(*(pdf[c].tolist() for c in INPUT_COLUMNS)))
-    newest = max(r[0] for r in rows)
+        chunk = list(zip(*(pdf[c].tolist() for c in INPUT_COLUMNS)))
+        if not chunk:
+            continue
+        top = max(r[0] for r in chunk)
+        if newest is None or top > newest:
+            newest, arrived = top, {}
+        if top == newest:
+            _contributions((r for r in chunk if r[0] == newest), arrived)
+    if newest is None:
+        return
     old_version, old = (state.get[0], _decode(state.get[1])) if state.exists else (None, {})
     if old_version is not None and newest < old_version:
         return
-    arrived = _contributions([r for r in rows if r[0] == newest])
     if old_version is None or newest > old_version:
         deltas = _rows(old, -1) + _rows(arrived, 1)
         state.update((newest, _encode(arrived)))

@@ -81,3 +81,57 @@ def test_ledger_merge_is_independent_of_batch_split(spark):
     assert first.count() > 0
     final = merge_ledger(spark, batches, f"{scratch}/t")
     assert_same_rows(spark_rows(final), expected)
+
+
+class _State:
+    """Stand-in for the streaming group state: holds one (version, contributions) tuple."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def _chunk(rows):
+    import pandas as pd
+
+    from finpulse.streaming.card_pnl import INPUT_COLUMNS
+
+    return pd.DataFrame.from_records(rows, columns=list(INPUT_COLUMNS))
+
+
+def _deltas(out):
+    return sorted((r[0], r[1], float(r[2])) for frame in out for r in frame.itertuples(index=False))
+
+
+def test_state_step_folds_chunks_and_keeps_only_the_newest_version():
+    from finpulse.streaming.card_pnl import keep_current_version
+
+    # Made-up arriving rows: (version, month, is_priced, revenue, expense, gross_profit).
+    first = [("2022-01-01 10:00:00", "2022-01-01", True, 1.0, 0.5, 0.5)] * 3
+    newer = [("2022-01-02 10:00:00", "2022-01-01", True, 2.0, 1.0, 1.0),
+             ("2022-01-01 10:00:00", "2022-01-01", True, 9.0, 9.0, 0.0)]
+    tied = [("2022-01-02 10:00:00", "2022-02-01", True, 4.0, 1.0, 3.0),
+            ("2022-01-02 10:00:00", "2022-02-01", False, 7.0, 7.0, 0.0)]
+    state = _State()
+    out = list(keep_current_version(("t",), iter([_chunk(first), _chunk(newer), _chunk(tied)]), state))
+    # Only rows at the newest version count, across chunks; unpriced rows add nothing.
+    assert _deltas(out) == [("2022-01-01", 1, 2.0), ("2022-02-01", 1, 4.0)]
+    assert state.get[0] == "2022-01-02 10:00:00"
+
+    # An older version arriving later changes nothing.
+    assert list(keep_current_version(("t",), iter([_chunk(first)]), state)) == []
+
+    # A newer version retracts every stored month and adds its own.
+    newest = [("2022-01-03 10:00:00", "2022-03-01", True, 5.0, 2.0, 3.0)]
+    out = list(keep_current_version(("t",), iter([_chunk(newest)]), state))
+    assert _deltas(out) == [("2022-01-01", -1, -2.0), ("2022-02-01", -1, -4.0), ("2022-03-01", 1, 5.0)]
