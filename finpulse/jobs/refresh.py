@@ -59,9 +59,11 @@ def ltv_segment_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
     window = keep("ltv_window", P.ltv_window(t.ltv_monthly, PERIODS.value_first_month, PERIODS.value_last_month))
     segments = keep("value_segments", S.value_segments(P.user_clv(window)))
-    eligible = LG.eligible_rows(t.ledger)
-    detail = keep("transaction_detail", LG.transaction_detail(eligible, PERIODS.detail_start, PERIODS.detail_end))
-    classified = LG.transaction_detail_classified(eligible, PERIODS.detail_start, PERIODS.detail_end)
+    # One version choice over the ledger feeds both detail tables.
+    grain = store.save(LG.transaction_detail_grain(
+        LG.eligible_rows(t.ledger), PERIODS.detail_start, PERIODS.detail_end), "transaction_detail_grain")
+    detail = keep("transaction_detail", LG.detail_from_grain(grain, LG.RAW_CARD_COLUMNS))
+    classified = LG.detail_from_grain(grain, LG.DERIVED_CARD_COLUMNS)
     tagged = keep("segment_tagged_detail", S.tag_by_segment(classified, segments))
     bands = keep("credit_bands", S.credit_bands(t.credit_reports, t.onboarding))
     levels = keep("membership_levels", S.membership_levels(t.membership, window))

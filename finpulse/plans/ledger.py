@@ -117,6 +117,32 @@ def transaction_detail_classified(eligible: DataFrame, start: dt.date, end: dt.d
     )
 
 
+RAW_CARD_COLUMNS = ("debit_card_txn_type", "debit_card_txn_scope")
+DERIVED_CARD_COLUMNS = ("card_type", "card_scope")
+
+
+def transaction_detail_grain(eligible: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Summed amounts at the grain of both detail tables at once: raw and derived card columns.
+
+    Amounts are decimals, so :func:`detail_from_grain` re-aggregates this table
+    exactly into either detail table; a job that needs both chooses versions
+    over the ledger once instead of twice.
+    """
+    return (
+        eligible.where(F.col("transaction_channel").isNotNull() & in_range("txn_date", start, end))
+        .withColumn("card_type", card_type())
+        .withColumn("card_scope", card_scope())
+        .groupBy(*DETAIL_KEYS, "debit_card_txn_type", "debit_card_txn_scope", "card_type", "card_scope")
+        .agg(F.sum("transaction_amount").cast(MONEY_SUM).alias("amount"))
+    )
+
+
+def detail_from_grain(grain: DataFrame, card_columns: tuple[str, str]) -> DataFrame:
+    """One detail table from :func:`transaction_detail_grain`: the raw card columns
+    ``("debit_card_txn_type", "debit_card_txn_scope")`` or the derived ``("card_type", "card_scope")``."""
+    return grain.groupBy(*DETAIL_KEYS, *card_columns).agg(F.sum("amount").cast(MONEY_SUM).alias("amount"))
+
+
 def infer_channel(current: DataFrame) -> DataFrame:
     """Current rows with the raw channel and a channel inferred from narration."""
     return current.select(KEY, VERSION, "transaction_channel", inferred_channel().alias("inferred_channel"))

@@ -147,3 +147,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(latest_version(led, "reconciliation_id", "updated_at").collect(), key=str)
     b = sorted(latest_version(led.repartition(13), "reconciliation_id", "updated_at").collect(), key=str)
     assert a == b
+
+
+@pytest.mark.parametrize("sample", SAMPLES)
+def test_both_detail_tables_re_aggregate_exactly_from_the_shared_grain(spark, sample):
+    from finpulse.config import PERIODS
+
+    eligible = LG.eligible_rows(Tables(spark, data(sample)).ledger)
+    start, end = PERIODS.detail_start, PERIODS.detail_end
+    grain = LG.transaction_detail_grain(eligible, start, end).cache()
+    pairs = [
+        (LG.detail_from_grain(grain, LG.RAW_CARD_COLUMNS), LG.transaction_detail(eligible, start, end)),
+        (LG.detail_from_grain(grain, LG.DERIVED_CARD_COLUMNS), LG.transaction_detail_classified(eligible, start, end)),
+    ]
+    for derived, direct in pairs:
+        assert derived.schema == direct.schema
+        assert derived.count() == direct.count() > 0
+        assert derived.exceptAll(direct).count() == 0 and direct.exceptAll(derived).count() == 0
+    grain.unpersist()
