@@ -4,7 +4,8 @@
     python -m finpulse run card_monthly_pnl --data /path/to/tables [--show 20] [--out /path/result.parquet]
 
 The session gets the settings of :func:`finpulse.session.cluster_conf` (AQE,
-partition sizing, skew handling); results are printed or written as Parquet.
+partition sizing, skew handling) wherever submit time left them unset; results
+are printed or written as Parquet.
 """
 
 from __future__ import annotations

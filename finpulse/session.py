@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
@@ -42,12 +43,21 @@ def cluster_conf(input_bytes: int | None = None) -> dict[str, str]:
     return conf
 
 
+def submitted_settings() -> set[str]:
+    """Names of the settings given at submit time (``spark-submit --conf``, defaults file)."""
+    SparkContext._ensure_initialized()
+    return {key for key, _ in SparkConf().getAll()}
+
+
 def build_session(app_name: str = "finpulse", master: str | None = None, input_bytes: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with :func:`cluster_conf` applied (settings already given at submit time win)."""
+    """A session with :func:`cluster_conf` applied where submit time left a setting unset;
+    ``extra`` settings always apply."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**cluster_conf(input_bytes), **(extra or {})}.items():
+    given = submitted_settings()
+    chosen = {key: value for key, value in cluster_conf(input_bytes).items() if key not in given}
+    for key, value in {**chosen, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
