@@ -7,9 +7,10 @@ Writing a new version replaces the table for readers without deleting the
 previous one; nothing is ever removed by the library. Returned DataFrames read
 the stored version back, which also cuts the lineage of long plans.
 
-The result root is an argument; by default it is ``<warehouse>/finpulse``
-under the session's ``spark.sql.warehouse.dir``, which on a cluster is shared
-storage.
+The result root is an argument; by default it is ``<checkpoint root>/results``
+under the cluster's shared checkpoint folder (see :func:`checkpoint_root`), so
+stored results and the lineage cuts that jobs read back never land on
+machine-local disk.
 """
 
 from __future__ import annotations
@@ -25,22 +26,23 @@ def new_run_id() -> str:
 
 
 def default_result_root(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/finpulse"
+    return checkpoint_root(spark) + "/results"
 
 
 def checkpoint_root(spark: SparkSession, root: str | None = None) -> str:
     """Shared folder for streaming state, commit logs and lineage cuts.
 
-    Uses ``root`` when given, else the cluster's checkpoint folder
-    (``SparkContext.getCheckpointDir()`` / ``spark.checkpoint.dir``), else a
-    ``finpulse_state`` folder under the session's warehouse, which is shared
-    table storage on a cluster.
+    Uses ``root`` when given, else the cluster's ``spark.checkpoint.dir``
+    setting, which is the same for every run so state written by one run is
+    found by the next; else the folder set with ``setCheckpointDir`` (a
+    per-application subfolder); else a ``finpulse_state`` folder under the
+    session's warehouse, which is shared table storage on a cluster.
     """
     if root:
         return root.rstrip("/")
-    found = spark.sparkContext.getCheckpointDir()
+    found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/finpulse_state"
     return found.rstrip("/")

@@ -32,3 +32,11 @@ def test_csv_export_round_trips_commas(spark):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     text = open(next(__import__("glob").iglob(f"{folder}/hist.csv/part-*.csv"))).read()
     assert text.splitlines()[0] == '"ltv_bin","user_count"'
+
+
+def test_default_store_lives_under_the_shared_checkpoint_folder(spark):
+    store = ResultStore(spark)
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
+    assert store.root == f"{shared}/results"
+    stored = store.save(spark.createDataFrame([(1,)], "x int"), "t_default_root")
+    assert stored.inputFiles() and all(shared in f for f in stored.inputFiles())
