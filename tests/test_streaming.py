@@ -135,3 +135,42 @@ def test_state_step_folds_chunks_and_keeps_only_the_newest_version():
     newest = [("2022-01-03 10:00:00", "2022-03-01", True, 5.0, 2.0, 3.0)]
     out = list(keep_current_version(("t",), iter([_chunk(newest)]), state))
     assert _deltas(out) == [("2022-01-01", -1, -2.0), ("2022-02-01", -1, -4.0), ("2022-03-01", 1, 5.0)]
+
+
+RESUME_PROBE = """
+import json, sys
+from pyspark.sql import SparkSession
+from finpulse.jobs.streams import home_viewers_stream
+spark = SparkSession.builder.getOrCreate()
+viewers = home_viewers_stream(spark, sys.argv[1])
+print(json.dumps({"rows": viewers.count(), "distinct": viewers.distinct().count()}))
+spark.stop()
+"""
+
+
+def test_stream_state_is_found_again_by_a_new_application():
+    import json
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    shared = tempfile.mkdtemp(prefix="finpulse-shared-")
+    env = dict(os.environ)
+    env["PYTHONPATH"] = os.pathsep.join(p for p in [str(Path(__file__).resolve().parents[1]), env.get("PYTHONPATH", "")] if p)
+    env["PYSPARK_SUBMIT_ARGS"] = (
+        f"--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=4 "
+        f"--conf spark.checkpoint.dir={shared} pyspark-shell"
+    )
+    runs = []
+    for _ in range(2):
+        out = subprocess.run([sys.executable, "-c", RESUME_PROBE, data("sf0.001")], env=env,
+                             capture_output=True, text=True, timeout=600)
+        assert out.returncode == 0, out.stderr[-2000:]
+        runs.append(json.loads(out.stdout.strip().splitlines()[-1]))
+        commits = glob.glob(f"{shared}/**/checkpoint/commits", recursive=True)
+        assert len(commits) == 1
+        runs[-1]["batches"] = sorted(os.listdir(commits[0]))
+    first, second = runs
+    assert first["rows"] == first["distinct"] > 0
+    assert second == first
