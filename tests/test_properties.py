@@ -165,3 +165,18 @@ def test_both_detail_tables_re_aggregate_exactly_from_the_shared_grain(spark, sa
         assert derived.count() == direct.count() > 0
         assert derived.exceptAll(direct).count() == 0 and direct.exceptAll(derived).count() == 0
     grain.unpersist()
+
+
+def test_refresh_jobs_store_the_same_rows_as_the_standalone_reports(spark):
+    from finpulse.jobs import registry
+    from finpulse.jobs.refresh import card_dashboard_refresh, ltv_segment_reports_refresh
+
+    odd = data("odd")
+    written = {}
+    for job in (ltv_segment_reports_refresh, card_dashboard_refresh):
+        written.update({r.table_name: r.row_count for r in job(spark, odd).collect()})
+    for name in ["transaction_detail", "segment_card_by_direction", "segment_card_by_scope",
+                 "card_overview_report", "card_monthly_pnl", "card_revenue_users"]:
+        stored, direct = spark.table(name), registry.JOBS[name](spark, odd)
+        assert written[name] == stored.count() == direct.count()
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
