@@ -1,12 +1,16 @@
 """Scheduled refresh jobs that rebuild a family of reports as named tables in one run.
 
 Shared inputs are computed once and stored (which also cuts their lineage);
-every report of the family then reads the stored inputs. Each job returns a
-summary of the tables it wrote with their row counts.
+every report of the family then reads the stored inputs. The reports are
+independent of each other, so they are written as concurrent Spark jobs: most
+are small, and one at a time they would leave most of the cluster idle. Each
+job returns a summary of the tables it wrote with their row counts.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,13 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def save_concurrently(store: ResultStore, reports: dict[str, DataFrame], max_jobs: int = 8) -> dict[str, DataFrame]:
+    """Store independent reports as concurrent Spark jobs; returns them read back, in input order."""
+    with ThreadPoolExecutor(max_workers=max(1, min(max_jobs, len(reports)))) as pool:
+        futures = {name: pool.submit(store.save, df, name) for name, df in reports.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def card_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five card dashboard results from one stored pass over the priced ledger."""
     store = ResultStore(spark)
@@ -44,7 +55,7 @@ def card_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "card_revenue_users": CP.card_revenue_users(priced),
         "card_profit_by_type": CP.card_profit_by(priced, "card_type"),
     }
-    return table_summary({name: store.save(df, name) for name, df in reports.items()})
+    return table_summary(save_concurrently(store, reports))
 
 
 def ltv_segment_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +80,24 @@ def ltv_segment_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     levels = keep("membership_levels", S.membership_levels(t.membership, window))
     monthly_rewards = keep("rewards_monthly", R.rewards_monthly(t.user_rewards))
 
-    keep("segment_sizes", S.segment_sizes(segments))
-    keep("segment_profile", S.segment_profile(window, segments))
-    keep("segment_profile_by_cohort", S.segment_profile(window, segments, by=["ob_month"]))
-    keep("segment_profile_by_source",
-         S.segment_profile(window, segments, by=["media_source"], sources=C.SOURCE_ALLOW_LIST))
-    keep("segment_card_by_direction", S.segment_card_activity(
-        detail, segments, ["transaction_type", "debit_card_txn_type", "debit_card_txn_scope"], "transaction_type"))
-    keep("segment_card_by_scope", S.segment_card_activity(
-        tagged, None, ["card_type", "card_scope"], "card_scope", where=F.col("transaction_type") == C.WITHDRAWAL))
-    keep("segment_rewards", S.segment_rewards(monthly_rewards, segments))
-    keep("credit_band_distribution", S.credit_band_distribution(bands))
-    keep("segment_by_credit_band",
-         S.segment_users_by(segments, bands.withColumnRenamed("userid", "user_id"), "bureau_score_band"))
-    keep("segment_by_membership", S.segment_users_by(segments, levels, "membership_level"))
-    keep("segment_by_income", S.segment_users_by(segments, S.income_slabs(t.demographics), "incomeslab"))
-    keep("segment_top_sources", S.segment_top_sources(window, segments))
-    keep("float_revenue_by_tier", S.float_revenue_by_tier(levels, window))
+    reports = {
+        "segment_sizes": S.segment_sizes(segments),
+        "segment_profile": S.segment_profile(window, segments),
+        "segment_profile_by_cohort": S.segment_profile(window, segments, by=["ob_month"]),
+        "segment_profile_by_source":
+            S.segment_profile(window, segments, by=["media_source"], sources=C.SOURCE_ALLOW_LIST),
+        "segment_card_by_direction": S.segment_card_activity(
+            detail, segments, ["transaction_type", "debit_card_txn_type", "debit_card_txn_scope"], "transaction_type"),
+        "segment_card_by_scope": S.segment_card_activity(
+            tagged, None, ["card_type", "card_scope"], "card_scope", where=F.col("transaction_type") == C.WITHDRAWAL),
+        "segment_rewards": S.segment_rewards(monthly_rewards, segments),
+        "credit_band_distribution": S.credit_band_distribution(bands),
+        "segment_by_credit_band":
+            S.segment_users_by(segments, bands.withColumnRenamed("userid", "user_id"), "bureau_score_band"),
+        "segment_by_membership": S.segment_users_by(segments, levels, "membership_level"),
+        "segment_by_income": S.segment_users_by(segments, S.income_slabs(t.demographics), "incomeslab"),
+        "segment_top_sources": S.segment_top_sources(window, segments),
+        "float_revenue_by_tier": S.float_revenue_by_tier(levels, window),
+    }
+    saved.update(save_concurrently(store, reports))
     return table_summary(saved)
