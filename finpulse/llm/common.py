@@ -45,11 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with ``groups``, which was aggregated by ``keys`` and has one row for each.
 
-    The hash of the keys is joined on as well. It changes no match, but as ``groups`` is not
+    One byte of the keys' hash is joined on as well. It changes no match, but as ``groups`` is not
     partitioned by it, Spark shuffles both sides anew, and only then can it split a key that
     very many rows share over several tasks.
     """
-    mark = F.xxhash64(*keys)
+    mark = F.pmod(F.xxhash64(*keys), F.lit(127)).cast("byte")
     return rows.withColumn("key_mark", mark).join(groups.withColumn("key_mark", mark), [*keys, "key_mark"], how).drop("key_mark")
 
 

@@ -75,16 +75,24 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def text_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: doc_id, keep_id (greatest id with the same text), group_size
-    (rows with that text), kept and text_sha256."""
+    (rows with that text), kept, text_sha256 and copies (rows equal to this one)."""
     names = text_names(docs, block_bytes)
     groups = names.where("name is not null").groupBy("n_blocks", "name").agg(
         F.max("doc_id").alias("greatest"), F.sum("copies").alias("rows"))
     keep_id = F.when(F.col("name").isNull(), F.col("doc_id")).otherwise(F.col("greatest"))
     return join_groups(names, groups, ["n_blocks", "name"]).select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("rows", "copies").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256", "copies")
+
+
+def one_of_each_text(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, with one row for each text: that of the greatest id."""
+    kept = stored(text_groups(docs).where("kept"), "kept-texts").alias("k")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.sha2(F.coalesce("d.text", F.lit("")).cast("binary"), 256) == F.col("k.text_sha256"))
+    rows = docs.alias("d").join(kept, same, "left_semi")
+    return rows if kept.where("copies > 1").isEmpty() else rows.dropDuplicates(["doc_id", "text"])
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, to thin a corpus of exact repeats."""
-    return text_groups(read_documents(spark, data_dir))
+    return text_groups(read_documents(spark, data_dir)).drop("copies")

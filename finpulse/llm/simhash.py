@@ -218,6 +218,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     return join_groups(prints, named, ["fingerprint"]).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """The rows of ``docs``, unchanged, that have the smallest id of their group of near copies."""
+    found = near_duplicates(docs, shingle_words, distance)
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("k")
+    return docs.alias("d").join(kept, F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return near_duplicates(read_documents(spark, data_dir))

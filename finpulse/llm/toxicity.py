@@ -234,6 +234,19 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, f"doc_id {kind}, score double, evidence array<{kind}>")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose score is below ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        ids = TermIds(model.terms)
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(ids.counts(text or ""))[0] < least for text in batch["text"].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels to learn from: those of four in five documents, by a checksum of the id."""
     return spark.read.parquet(table_path(data_dir, "labels")).where(crc_slice("doc_id", 5) != 0)
