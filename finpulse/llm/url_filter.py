@@ -8,8 +8,8 @@ which the rest is judged:
   rare under their parent) become wildcards, level by level.
 * Branches of the same parent whose labels are alike, as a smoothed share of blocked urls,
   are merged into one template.
-* A template is rejected when its smoothed share of blocked urls is high. Templates without
-  labels stay at the overall share and are allowed.
+* A template is rejected when its smoothed share of blocked urls is high. Templates with
+  few labels or none stay near one half and are allowed.
 
 Counting is done on distinct paths, so a host of any size is reduced before it
 is shuffled. Only built-in Spark functions are used.
@@ -37,7 +37,7 @@ LEVELS = 3
 #: A name is a branch of its own from this many urls and this share of its parent's on.
 LEAST_URLS = 5
 LEAST_SHARE = 0.01
-#: Labelled urls that the overall share of blocked ones counts for in each template.
+#: Labelled urls, half of them blocked, that are added to each template's own to smooth its share.
 PRIOR_URLS = 5
 MOST_BLOCKED = 0.8
 #: Segments that are ids whatever their number: with digits, or long codes.
@@ -59,9 +59,7 @@ def path_templates(paths: DataFrame) -> DataFrame:
 
     ``paths``: host, segments (array), n, blocked and allowed urls. It is read more than once.
     """
-    totals = paths.agg(F.sum("blocked").alias("blocked"), F.sum(F.col("blocked") + F.col("allowed")).alias("labelled")).first()
-    prior = (totals.blocked or 0) / totals.labelled if totals.labelled else 0.0
-    share = (F.sum("blocked") + PRIOR_URLS * prior) / (F.sum(F.col("blocked") + F.col("allowed")) + PRIOR_URLS)
+    share = (F.sum("blocked") + PRIOR_URLS / 2) / (F.sum(F.col("blocked") + F.col("allowed")) + PRIOR_URLS)
     tree = paths.withColumn("template", F.lit(""))
     for level in range(LEVELS):
         segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
