@@ -24,8 +24,13 @@ class Bits:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in order, by sorting prefixes of doubling length. ``text`` must end
     with a number that occurs nowhere else."""
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
-    step, n = 1, len(text)
+    bits, n = int(text.max(initial=1)).bit_length(), len(text)
+    step = max(1, min(62 // bits, n))  # so many numbers fit in one to begin with
+    first = np.zeros(n, dtype=np.int64)
+    for i in range(step):
+        first <<= bits
+        first[: n - i] += text[i:]
+    rank = np.unique(first, return_inverse=True)[1].astype(np.int64)
     while rank.max(initial=0) < n - 1:
         following = np.zeros(n, dtype=np.int64)
         following[:-step] = rank[step:] + 1
@@ -50,18 +55,20 @@ class FmIndex:
             zeros = int(len(bits) - bits.sum())
             self.levels.append((shift, Bits(bits), zeros))
             column = np.concatenate([column[bits == 0], column[bits == 1]])
+        self.begin = np.zeros(size, dtype=np.int64)
+        self.begin = self.descend(np.arange(size), self.begin)
 
     def extend(self, number: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The intervals of suffixes that begin with ``number`` and go on as those of [low, high)."""
-        begin = np.zeros(len(number), dtype=np.int64)
+        begin = self.first[number] - self.begin[number]
+        return begin + self.descend(number, low), begin + self.descend(number, high)
+
+    def descend(self, number: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Follow places down the wavelet matrix, along the bits of ``number``."""
         for shift, bits, zeros in self.levels:
-            one = (number >> shift & 1).astype(bool)
-            places = []
-            for at in (begin, low, high):
-                ones = bits.ones(at)
-                places.append(np.where(one, zeros + ones, at - ones))
-            begin, low, high = places
-        return self.first[number] + low - begin, self.first[number] + high - begin
+            ones = bits.ones(at)
+            at = np.where(number >> shift & 1, zeros + ones, at - ones)
+        return at
 
     def repeated(self, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Matching statistics of the streamed ``text`` at ``ends``, up to ``length``: which of

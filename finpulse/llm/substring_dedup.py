@@ -197,7 +197,14 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     def search(table: pa.Table) -> pa.RecordBatch:
         table = table.sort_by([(c, "ascending") for c in ("doc_id", "mark", "start")])
         table = pa.concat_tables([table.filter(table["doc_id"].is_null()), table.filter(table["doc_id"].is_valid())])
-        of, start, end = earlier_windows(table["words"].to_pylist(), window)
+        texts, numbers = table["words"].to_pylist(), {}
+        for i, text in enumerate(texts):
+            numbers.setdefault(text, i)
+        new = np.fromiter(numbers.values(), np.int64, len(numbers))
+        old = np.setdiff1d(np.arange(len(texts)), new)  # the same words as an earlier segment: repeats in full
+        of, start, end = earlier_windows(list(numbers), window)
+        of, start = np.append(new[of], old), np.append(start, np.zeros(len(old), np.int64))
+        end = np.append(end, table["windows"].to_numpy()[old])
         found = table.select(["doc_id", "mark", "start"]).take(pa.array(of)).combine_chunks()
         base = found["start"].to_numpy()
         return pa.RecordBatch.from_arrays(
