@@ -19,7 +19,8 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,17 +106,21 @@ class Vocabulary:
         return [s for s in symbols if s >= 0]
 
 
-class Encoder:
-    """Ids of whole texts. ``piece_ids`` encodes one piece of the split pattern; chunks
-    met recently are looked up instead."""
+def merging(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    """Encodes a chunk by merging the symbols of each of its pieces."""
+    import regex
+
+    split = regex.compile(PIECE).findall
+    return lambda chunk: [i for piece in split(chunk) for i in vocabulary.merge(piece.encode())]
 
-    def __init__(self, special: dict[str, int], piece_ids: Callable[[bytes], list[int]], limit: int = 300_000):
-        import regex
 
+class Encoder:
+    """Ids of whole texts. ``chunk_ids`` encodes a chunk; chunks met recently are looked up instead."""
+
+    def __init__(self, special: dict[str, int], chunk_ids: Callable[[str], Iterable[int]], limit: int = 500_000):
         self.special = {text: np.uint32(i).tobytes() for text, i in special.items()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.split = regex.compile(PIECE).findall
-        self.piece_ids = piece_ids
+        self.chunk_ids = chunk_ids
         self.limit = limit
         self.known: dict[str, bytes] = {}
 
@@ -131,8 +136,7 @@ class Encoder:
                     chunk = chunks[i]
                     value = known.get(chunk)
                     if value is None:
-                        ids = [x for piece in self.split(chunk) for x in self.piece_ids(piece.encode())]
-                        value = np.array(ids, dtype=np.uint32).tobytes()
+                        value = array("I", self.chunk_ids(chunk)).tobytes()
                         if len(chunk) <= 100:
                             known[chunk] = value
                     found[i] = value
@@ -158,7 +162,7 @@ def encode(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(file_text.value)
-        encoder = Encoder(vocabulary.special, vocabulary.merge)
+        encoder = Encoder(vocabulary.special, merging(vocabulary))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

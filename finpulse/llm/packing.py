@@ -44,10 +44,11 @@ def token_pieces(docs: DataFrame, window: int = WINDOW, end_id: int = END_ID, fo
         import tiktoken
 
         vocabulary = Vocabulary(file_text.value)
-        order = np.array([*vocabulary.of_byte, *vocabulary.merged])  # single bytes, then merges by rank
+        order = [*vocabulary.of_byte, *vocabulary.merged]  # single bytes, then merges by rank
         ranks = {vocabulary.strings[i]: rank for rank, i in enumerate(order)}
         merges = tiktoken.Encoding("vocabulary", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
-        encoder = Encoder(vocabulary.special, lambda piece: order[merges.encode_ordinary(piece.decode())])
+        encode, id_of = merges.encode_ordinary, order.__getitem__
+        encoder = Encoder(vocabulary.special, lambda chunk: map(id_of, encode(chunk)))
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
