@@ -109,7 +109,7 @@ def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five example user-months whose acquisition source is the text 'None'."""
-    return P.ltv_examples(Tables(spark, data_dir).ltv_monthly)
+    return P.ltv_examples(Tables(spark, data_dir).ltv_monthly, F.col("media_source") == "None")
 
 
 def value_segments(spark: SparkSession, data_dir: str) -> DataFrame:

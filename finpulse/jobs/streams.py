@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finpulse.config import PERIODS
-from finpulse.sources.tables import Tables, table_path
+from finpulse.sources.tables import table_path
 from finpulse.streaming.card_pnl import run_card_pnl_stream, state_root
 from finpulse.streaming.home_viewers import run_home_viewers_stream
-from finpulse.streaming.ledger_merge import merge_ledger, monthly_arrival_batches
+from finpulse.streaming.ledger_merge import run_ledger_merge
 
 MERGE_COLUMNS = (
     "reconciliation_id",
@@ -26,19 +26,15 @@ MERGE_COLUMNS = (
 
 def card_pnl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly card P&L kept current over the ledger read as a stream."""
-    return run_card_pnl_stream(spark, data_dir, file_glob="ledger.parquet")
+    return run_card_pnl_stream(spark, table_path(data_dir, "ledger"))
 
 
 def home_viewers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-screen viewers of the active window kept current over events read as a stream."""
-    return run_home_viewers_stream(
-        spark, data_dir, PERIODS.active_start, PERIODS.active_end, file_glob="app_events.parquet"
-    )
+    return run_home_viewers_stream(spark, table_path(data_dir, "app_events"), PERIODS.active_start, PERIODS.active_end)
 
 
 def ledger_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-state ledger table maintained by merging monthly arrival batches."""
-    ledger = Tables(spark, data_dir).ledger
-    root = state_root(spark, "ledger_current", table_path(data_dir, "ledger"))
-    batches = [df for _, df in monthly_arrival_batches(ledger)]
-    return merge_ledger(spark, batches, root).select(*MERGE_COLUMNS)
+    """Current-state ledger table maintained by merging files as they arrive."""
+    source = table_path(data_dir, "ledger")
+    return run_ledger_merge(spark, source, state_root(spark, "ledger_merge", source)).select(*MERGE_COLUMNS)

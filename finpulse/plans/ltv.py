@@ -180,10 +180,10 @@ def trace_user(df: DataFrame, user: DataFrame, order: str, key: str = "user_id")
     return df.join(user, key, "left_semi").orderBy(order)
 
 
-def ltv_examples(ltv_monthly: DataFrame, source: str = "None", n: int = 5) -> DataFrame:
-    """Example user-months from one acquisition source (exact text match)."""
+def ltv_examples(ltv_monthly: DataFrame, condition: Column, n: int = 5) -> DataFrame:
+    """Example user-months that meet ``condition``, such as one source or a positive value."""
     return (
-        ltv_monthly.where(F.col("media_source") == source)
+        ltv_monthly.where(condition)
         .select("user_id", "ltv_month", "media_source", "month_net_clv")
         .limit(n)
     )

@@ -111,8 +111,11 @@ def segment_card_activity(detail: DataFrame, segments: DataFrame | None, detail_
 
 
 def tag_by_segment(facts: DataFrame, segments: DataFrame) -> DataFrame:
-    """Facts labelled with their user's segment(s); unsegmented users drop out; duplicates removed."""
-    return _tag(facts, segments).distinct()
+    """Facts labelled with their user's segment(s); unsegmented users drop out.
+
+    Facts and segments are distinct rows, and so is their join; removing duplicates again would
+    keep Spark from splitting the rows of a very active user."""
+    return _tag(facts, segments)
 
 
 def segment_rewards(monthly_rewards: DataFrame, segments: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def checkpoint_root(spark: SparkSession, root: str | None = None) -> str:
     Uses ``root`` when given, else the cluster's ``spark.checkpoint.dir``
     setting, which is the same for every run so state written by one run is
     found by the next; else the folder set with ``setCheckpointDir`` (a
-    per-application subfolder); else a ``finpulse_state`` folder under the
-    session's warehouse, which is shared table storage on a cluster.
+    per-application subfolder). In local mode a ``finpulse_state`` folder under the
+    session's warehouse will do; on a cluster that folder may be on one machine's
+    disk, so the setting is required there.
     """
     if root:
         return root.rstrip("/")
@@ -44,6 +45,8 @@ def checkpoint_root(spark: SparkSession, root: str | None = None) -> str:
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/finpulse_state"
     return found.rstrip("/")
 

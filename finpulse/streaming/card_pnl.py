@@ -33,6 +33,7 @@ from finpulse.plans.cards import round_whole, with_pricing
 from finpulse.sources.schemas import LEDGER
 from finpulse.sources.sinks import checkpoint_root
 from finpulse.streaming.commits import CommittedTable
+from finpulse.streaming.files import MAX_BATCH_BYTES, table_stream
 
 # The state step runs in Python workers; ship this module's code with it so
 # workers need no installed copy of the package.
@@ -172,23 +173,17 @@ def state_root(spark: SparkSession, name: str, source: str, root: str | None = N
     return f"{checkpoint_root(spark, root)}/{name}/{tag}"
 
 
-def run_card_pnl_stream(spark: SparkSession, source: str, file_glob: str = "*.parquet", root: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Process all available ledger files in folder ``source`` and return the monthly result.
-
-    ``file_glob`` selects the ledger files among the folder's files.
+def run_card_pnl_stream(spark: SparkSession, source: str, root: str | None = None,
+                        max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Process all available files of the ledger at ``source`` (a file or a folder of parts)
+    and return the monthly result.
 
     Re-running resumes from the checkpoint: files already processed are not
     read again, and folded batches are not applied twice.
     """
-    base = state_root(spark, "card_pnl_stream", f"{source}/{file_glob}", root)
+    base = state_root(spark, "card_pnl_stream", source, root)
     totals = CommittedTable(spark, f"{base}/totals", TOTALS_SCHEMA)
-    stream = (
-        spark.readStream.schema(LEDGER)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(source)
-    )
+    stream = table_stream(spark, source, LEDGER, max_batch_bytes)
     query = (
         monthly_deltas(stream)
         .writeStream.foreachBatch(_fold(totals))

@@ -18,6 +18,7 @@ from finpulse.functions.columns import in_range
 from finpulse.plans.activity import screen_events
 from finpulse.sources.schemas import APP_EVENTS
 from finpulse.streaming.card_pnl import state_root
+from finpulse.streaming.files import MAX_BATCH_BYTES, table_stream
 
 
 def new_viewers(stream: DataFrame, start: dt.date, end: dt.date, screen: str = "Home") -> DataFrame:
@@ -31,16 +32,11 @@ def new_viewers(stream: DataFrame, start: dt.date, end: dt.date, screen: str = "
 
 
 def run_home_viewers_stream(spark: SparkSession, source: str, start: dt.date, end: dt.date,
-                            file_glob: str = "*.parquet", root: str | None = None,
-                            max_files_per_trigger: int = 1) -> DataFrame:
-    """Process all available event files (``file_glob``) in folder ``source``; return the viewer table."""
-    base = state_root(spark, "home_viewers_stream", f"{source}/{file_glob}", root)
-    stream = (
-        spark.readStream.schema(APP_EVENTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(source)
-    )
+                            root: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Process all available files of the events at ``source`` (a file or a folder of parts);
+    return the viewer table."""
+    base = state_root(spark, "home_viewers_stream", source, root)
+    stream = table_stream(spark, source, APP_EVENTS, max_batch_bytes)
     query = (
         new_viewers(stream, start, end)
         .writeStream.format("parquet")

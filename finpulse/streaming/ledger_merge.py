@@ -9,15 +9,13 @@ so no batch is lost or applied twice.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from finpulse.operators.versioning import latest_version
 from finpulse.plans.ledger import KEY, VERSION
 from finpulse.sources.schemas import LEDGER
 from finpulse.streaming.commits import CommittedTable
+from finpulse.streaming.files import MAX_BATCH_BYTES, table_stream
 
 
 def merge_batch(current: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -29,35 +27,26 @@ def merge_batch(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     return latest_version(current.unionByName(arrivals), KEY, VERSION)
 
 
-def monthly_arrival_batches(ledger: DataFrame) -> list[tuple[dt.date | None, DataFrame]]:
-    """Split a ledger into arrival batches by calendar month of ``updated_at``.
+def run_ledger_merge(spark: SparkSession, source: str, table_root: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Merge all ledger files at ``source`` that have not been merged yet; return the current table.
 
-    Only the distinct months (a few dozen values) reach the driver. Rows with
-    no ``updated_at`` form the last batch.
-    """
-    month = F.trunc(F.to_date(VERSION), "month")
-    months = sorted(r[0] for r in ledger.where(F.col(VERSION).isNotNull()).select(month).distinct().collect())
-    batches: list[tuple[dt.date | None, DataFrame]] = []
-    for i, m in enumerate(months):
-        cond = F.col(VERSION) >= F.lit(dt.datetime(m.year, m.month, 1))
-        if i + 1 < len(months):
-            nxt = months[i + 1]
-            cond = cond & (F.col(VERSION) < F.lit(dt.datetime(nxt.year, nxt.month, 1)))
-        batches.append((m, ledger.where(cond)))
-    batches.append((None, ledger.where(F.col(VERSION).isNull())))
-    return batches
-
-
-def merge_ledger(spark: SparkSession, batches: list[DataFrame], table_root: str) -> DataFrame:
-    """Merge ``batches`` in order into the committed table at ``table_root``.
-
-    Batches already committed by an earlier run are skipped. Returns the final
-    committed table.
+    The stream's checkpoint records which files each batch holds, so files that arrive
+    later are merged whatever months their rows belong to. A batch that was committed before
+    a stop is not applied again.
     """
-    table = CommittedTable(spark, table_root, LEDGER)
-    done = table.last_batch()
-    for number, arrivals in enumerate(batches):
-        if done is not None and number <= done:
-            continue
-        table.commit(merge_batch(table.read(), arrivals.select(*LEDGER.fieldNames())), number)
+    table = CommittedTable(spark, f"{table_root}/current", LEDGER)
+
+    def merge(arrivals: DataFrame, number: int) -> None:
+        done = table.last_batch()
+        if done is None or number > done:
+            table.commit(merge_batch(table.read(), arrivals), number)
+
+    query = (
+        table_stream(spark, source, LEDGER, max_batch_bytes)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{table_root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return table.read()

@@ -8,13 +8,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from finpulse.config import PERIODS
-from finpulse.jobs import cards, cohorts, ledger
+from finpulse.jobs import streams, cards, cohorts, ledger
 from finpulse.plans.cards import card_monthly_pnl, priced_card_withdrawals
 from finpulse.plans.ledger import current_versions
 from finpulse.sources.tables import Tables
 from finpulse.streaming.card_pnl import run_card_pnl_stream
 from finpulse.streaming.home_viewers import run_home_viewers_stream
-from finpulse.streaming.ledger_merge import merge_ledger
+from finpulse.streaming.ledger_merge import run_ledger_merge
 from helpers import assert_same_rows, spark_rows
 
 
@@ -52,12 +52,12 @@ def test_card_pnl_stream_over_split_input_with_restart(spark):
     landing = f"{scratch}/landing"
     expected = spark_rows(card_monthly_pnl(priced_card_withdrawals(current_versions(led))))
     land(parts[:2], landing, "early")
-    partial = run_card_pnl_stream(spark, landing, file_glob="*.parquet", root=f"{scratch}/state")
+    partial = run_card_pnl_stream(spark, landing, root=f"{scratch}/state")
     assert partial.count() > 0
     land(parts[2:], landing, "late")
-    got = run_card_pnl_stream(spark, landing, file_glob="*.parquet", root=f"{scratch}/state")
+    got = run_card_pnl_stream(spark, landing, root=f"{scratch}/state")
     assert_same_rows(spark_rows(got), expected)
-    again = run_card_pnl_stream(spark, landing, file_glob="*.parquet", root=f"{scratch}/state")
+    again = run_card_pnl_stream(spark, landing, root=f"{scratch}/state")
     assert_same_rows(spark_rows(again), expected)
 
 
@@ -71,16 +71,31 @@ def test_home_viewers_stream_equals_batch_set(spark):
     assert_same_rows(spark_rows(got), spark_rows(cohorts.screen_viewers(spark, data())))
 
 
-def test_ledger_merge_is_independent_of_batch_split(spark):
+def test_ledger_merge_takes_up_whatever_arrives(spark):
+    """A new month, late rows of an old month and rows without a version time, in later files."""
     scratch = tempfile.mkdtemp(prefix="finpulse-merge-")
     led = Tables(spark, data()).ledger
-    expected = spark_rows(ledger.ledger_current_versions(spark, data()))
-    bucket = F.pmod(F.xxhash64("reconciliation_id", "customer_id"), F.lit(3))
-    batches = [led.where(bucket == i) for i in (1, 2, 0)]
-    first = merge_ledger(spark, batches[:2], f"{scratch}/t")
-    assert first.count() > 0
-    final = merge_ledger(spark, batches, f"{scratch}/t")
-    assert_same_rows(spark_rows(final), expected)
+    expected = spark_rows(led.transform(current_versions))
+    old = F.coalesce(F.col("updated_at") < "2021-12-01", F.lit(False))
+    early = old & (F.pmod(F.xxhash64("reconciliation_id", "customer_id"), F.lit(3)) > 0)
+    table = f"{scratch}/ledger.parquet"
+    led.where(early).write.parquet(table)
+    assert 0 < run_ledger_merge(spark, table, f"{scratch}/t").count() < len(expected)
+    led.where(~early).write.mode("append").parquet(table)
+    for _ in range(2):
+        assert_same_rows(spark_rows(run_ledger_merge(spark, table, f"{scratch}/t")), expected)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark):
+    folder = tempfile.mkdtemp(prefix="finpulse-folders-")
+    for name in ("ledger", "app_events"):
+        getattr(Tables(spark, data()), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job, batch in ((streams.card_pnl_stream, lambda: card_monthly_pnl(priced_card_withdrawals(current_versions(Tables(spark, data()).ledger)))),
+                       (streams.home_viewers_stream, lambda: cohorts.screen_viewers(spark, data()))):
+        expected = spark_rows(batch())
+        assert expected
+        for source in (folder, data()):
+            assert_same_rows(spark_rows(job(spark, source)), expected)
 
 
 class _State:
