@@ -14,6 +14,8 @@ from finpulse.sources.tables import table_path
 
 #: Characters that separate words: space, and tab to carriage return.
 WORD_GAPS = r"[\x20\x09-\x0D]+"
+#: Whether Spark deletes a query's shuffled data when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +31,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     Cuts the lineage and fixes the rows, so every later pass sees the same ones
-    even when executors are lost. Each call writes a new folder.
+    even when executors are lost. Each call writes a new folder. Nothing reads the shuffled
+    data behind ``df`` after that, so Spark is told to free it at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/text/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
