@@ -109,7 +109,7 @@ def activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kyc_columns(t: Tables) -> DataFrame:
-    return K.kyc_mode(t.onboarding).select("user_id", "kyc_flag", "kyc_mode")
+    return K.kyc_mode(t.onboarding).select("user_id", "kyc_flag", "kyc_mode").distinct()
 
 
 def _latest_balance(t: Tables, floored: bool) -> DataFrame:
@@ -198,8 +198,9 @@ def active_users_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source-tagged active users, stored with a one-row distinct-user count table."""
     t = Tables(spark, data_dir)
     viewers = A.screen_viewers(t.app_events, PERIODS.active_start, PERIODS.active_end)
-    transactors = A.transacting_users(t.ledger, None, None)
     store = ResultStore(spark)
+    # Read four times below (the union, and three times by the NOT IN), so it is worked out once.
+    transactors = store.save(A.transacting_users(t.ledger, None, None), "transacting_users_ever")
     tagged = store.save(A.active_users_by_source(viewers, transactors), "active_users_by_source")
     store.save(
         tagged.agg(F.count_distinct("user_id").cast("bigint").alias("user_count")), "active_users_by_source_count"

@@ -114,8 +114,8 @@ def ltv_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low / high value segments, stored as one table per segment."""
-    segs = _segments(Tables(spark, data_dir))
     store = ResultStore(spark)
+    segs = store.save(_segments(Tables(spark, data_dir)), "value_segments")
     low = store.save(segs.where(F.col("segment") == C.SEGMENT_LOW), "value_segment_low")
     high = store.save(segs.where(F.col("segment") == C.SEGMENT_HIGH), "value_segment_high")
     return low.unionByName(high)

@@ -1,6 +1,6 @@
 """Generic DataFrame operators."""
 
-from finpulse.operators.aggregates import describe_numeric, not_in, optional_month_range, top_k, union_tagged
+from finpulse.operators.aggregates import describe_numeric, not_in, optional_month_range, union_tagged
 from finpulse.operators.versioning import (
     latest_eligible_version,
     latest_version,
@@ -16,6 +16,5 @@ __all__ = [
     "not_in",
     "oldest_row_per_key",
     "optional_month_range",
-    "top_k",
     "union_tagged",
 ]

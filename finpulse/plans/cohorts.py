@@ -169,16 +169,20 @@ def monthly_counts(eligible: DataFrame, metrics: Sequence[str], months: Sequence
     return flags.groupBy("user_id", "month").agg(*[F.sum(k).cast("bigint").alias(k) for k in metrics])
 
 
-def matrix_wide(eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date]) -> DataFrame:
+def matrix_wide(eligible: DataFrame, metrics: Sequence[str], months: Sequence[dt.date],
+                users: DataFrame | None = None) -> DataFrame:
     """One row per user with any eligible transaction; columns ``<metric>_<yyyy_mm>``, 0 when empty.
 
-    The pivot sums the per-transaction flags: Spark first sums them per
-    (user, month), partially aggregated, then places each month's sums in its
-    column per user. The output projection is passed as SQL text in one call,
-    which keeps plan construction cheap for a couple of hundred columns.
+    The pivot places each month's counts in its column per user. With ``users``, only
+    theirs are kept: counts are joined, not transactions, so a very active customer
+    brings one row per month to the join. The output projection is passed as SQL text in one
+    call, which keeps plan construction cheap for a couple of hundred columns.
     """
-    flags = _transaction_flags(eligible, metrics, months)
-    wide = flags.groupBy("user_id").pivot("month", list(months)).agg(*[F.sum(k).alias(k) for k in metrics])
+    if users is None:
+        counts = _transaction_flags(eligible, metrics, months)
+    else:
+        counts = monthly_counts(eligible, metrics, months).join(users, "user_id", "left_semi")
+    wide = counts.groupBy("user_id").pivot("month", list(months)).agg(*[F.sum(k).alias(k) for k in metrics])
     cols = []
     for k in metrics:
         for mo in months:
@@ -201,22 +205,21 @@ def cohort_report(cohort: DataFrame, eligible: DataFrame, metrics: Sequence[str]
                   kyc: DataFrame | None, balance: DataFrame | None, extra: DataFrame | None = None) -> DataFrame:
     """Cohort users left-joined to KYC columns, a balance, the wide matrix and extra columns.
 
-    The eligible rows are semi-joined to the cohort before the matrix is
-    computed, so only cohort users are aggregated. Users without any eligible
-    transaction get NULL matrix cells; users with facts outside the months get 0.
-    Distinct rows: a user with both KYC modes has two rows.
+    Transactions are counted per user and month before they meet the cohort. Users without
+    any eligible transaction get NULL matrix cells; users with facts outside the months get 0.
+    ``cohort``, ``balance`` and ``extra`` have one row per user and ``kyc`` distinct rows, so the
+    report's rows are distinct: a user with both KYC modes has two.
     """
     users = cohort.select("user_id")
-    facts = eligible.join(users, "user_id", "left_semi")
-    out = cohort.select("user_id")
+    out = users
     if kyc is not None:
         out = out.join(kyc, "user_id", "left")
     if balance is not None:
         out = out.join(balance.select("user_id", "acc_balance"), "user_id", "left")
-    out = out.join(matrix_wide(facts, metrics, months), "user_id", "left")
+    out = out.join(matrix_wide(eligible, metrics, months, users), "user_id", "left")
     if extra is not None:
         out = out.join(extra, "user_id", "left")
-    return out.distinct()
+    return out
 
 
 def matrix_months(periods: C.Periods = C.PERIODS) -> list[dt.date]:

@@ -153,36 +153,30 @@ def quality_summary(ledger: DataFrame) -> DataFrame:
 
     Counts rows, NULL ids, NULL versions, exact repeats (rows minus distinct
     rows), distinct ids, ids whose newest version is held by differing rows,
-    and NULL customers. Exact repeats are found by grouping on every column
-    once; the per-id checks then run on the distinct rows only.
+    and NULL customers. The ledger is grouped on every column once; ids, and then the
+    whole, are summed up from those groups.
     """
-    cols = [f.name for f in LEDGER.fields]
-    rows = ledger.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    n = F.col("__n")
-    # Per id: how many distinct rows share its newest version (max_by keeps this partial-aggregated).
-    per_version = rows.where(F.col(KEY).isNotNull()).groupBy(KEY, VERSION).agg(F.count(F.lit(1)).alias("__rows"))
+    n, key, version = F.col("n"), F.col(KEY), F.col(VERSION)
+    distinct = ledger.groupBy(*LEDGER.fieldNames()).agg(F.count(F.lit(1)).alias("n"))
+    per_version = distinct.groupBy(KEY, VERSION).agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(n).alias("n"),
+        F.sum(F.when(F.col("customer_id").isNull(), n).otherwise(0)).alias("no_customer"),
+    )
     per_id = per_version.groupBy(KEY).agg(
-        F.max_by(F.when(F.col(VERSION).isNotNull(), F.col("__rows")), F.struct(F.col(VERSION).isNotNull(), F.col(VERSION)))
-        .alias("__at_max")
+        F.max_by(F.when(version.isNotNull(), F.col("distinct_rows")), F.struct(version.isNotNull(), version)).alias("at_newest"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.sum(n).alias("n"),
+        F.sum(F.when(version.isNull(), n).otherwise(0)).alias("no_version"),
+        F.sum("no_customer").alias("no_customer"),
     )
-    id_stats = per_id.select(
-        F.struct(
-            F.count(F.lit(1)).alias("ids"),
-            F.count(F.when(F.col("__at_max") >= 2, 1)).alias("tied_ids"),
-        )
-    ).scalar()
-    return rows.agg(
-        F.sum(n).alias("total_rows"),
-        F.coalesce(F.sum(F.when(F.col(KEY).isNull(), n)), F.lit(0)).alias("null_id_rows"),
-        F.coalesce(F.sum(F.when(F.col(VERSION).isNull(), n)), F.lit(0)).alias("null_version_rows"),
-        (F.sum(n) - F.count(F.lit(1))).alias("repeated_rows"),
-        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), n)), F.lit(0)).alias("null_customer_rows"),
-    ).select(
-        F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.col("null_id_rows").cast("bigint"),
-        F.col("null_version_rows").cast("bigint"),
-        F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("bigint").alias("repeated_rows"),
-        id_stats["ids"].cast("bigint").alias("ids"),
-        id_stats["tied_ids"].cast("bigint").alias("tied_ids"),
-        F.col("null_customer_rows").cast("bigint"),
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return per_id.agg(
+        total(n).alias("total_rows"),
+        total(F.when(key.isNull(), n)).alias("null_id_rows"),
+        total("no_version").alias("null_version_rows"),
+        total(n - F.col("distinct_rows")).alias("repeated_rows"),
+        F.count(key).alias("ids"),
+        F.count(F.when(key.isNotNull() & (F.col("at_newest") >= 2), 1)).alias("tied_ids"),
+        total("no_customer").alias("null_customer_rows"),
     )

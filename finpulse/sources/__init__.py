@@ -1,7 +1,7 @@
 """Table schemas, readers and sinks."""
 
 from finpulse.sources.schemas import TABLES
-from finpulse.sources.sinks import ResultStore, checkpoint_root, export_csv, save_table
+from finpulse.sources.sinks import ResultStore, checkpoint_root, export_csv
 from finpulse.sources.tables import MissingColumnsError, Tables, read_table
 
 __all__ = [
@@ -12,5 +12,4 @@ __all__ = [
     "checkpoint_root",
     "export_csv",
     "read_table",
-    "save_table",
 ]

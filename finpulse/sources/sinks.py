@@ -2,7 +2,8 @@
 
 Results are written as immutable Parquet versions under a result root
 (``<root>/<name>/run=<run id>``) and published in the session as a temporary
-view of the same name, so ``spark.table(name)`` returns the newest version.
+view of the same name, so ``spark.table(name)`` returns the newest version. Other
+sessions open it with :meth:`ResultStore.open`.
 Writing a new version replaces the table for readers without deleting the
 previous one; nothing is ever removed by the library. Returned DataFrames read
 the stored version back, which also cuts the lineage of long plans.
@@ -15,14 +16,16 @@ machine-local disk.
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    """Run ids sort by time."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:10]
 
 
 def default_result_root(spark: SparkSession) -> str:
@@ -75,10 +78,15 @@ class ResultStore:
         stored.createOrReplaceTempView(name)
         return stored
 
+    def open(self, name: str) -> DataFrame:
+        """The newest version of table ``name``, whichever application wrote it, also as a view.
 
-def save_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Store ``df`` as a replaceable named table; see :class:`ResultStore`."""
-    return ResultStore(df.sparkSession, root).save(df, name)
+        Files appear in a version's folder only once it is written in full."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{self.root}/{name}")
+        version = files.select(F.max(F.regexp_extract("path", "/(run=[^/]+)/", 1))).first()[0]
+        found = self.spark.read.parquet(f"{self.root}/{name}/{version}")
+        found.createOrReplaceTempView(name)
+        return found
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,6 @@ filter push-down reach the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -73,6 +72,3 @@ class Tables:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         return self.get(name)
-
-    def load(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        return {n: self.get(n) for n in names}

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from finpulse.jobs import reference_sql
 from finpulse.operators.versioning import latest_eligible_version, latest_version, newest_row_per_key
-from finpulse.plans import cards
+from finpulse.plans import cards, cohorts
+from finpulse.plans.ledger import with_user_and_date
 from finpulse.sources.schemas import LEDGER
 from helpers import assert_same_rows, duck_rows, norm, spark_rows
 
@@ -174,6 +175,24 @@ def test_dashboard_under_skew_matches_sql(spark, rows, scratch_dir):
     assert_same_rows(got, want, df.columns)
 
 
+def test_cohort_report_reduces_a_hot_customer_before_the_join(spark, rows):
+    months = [dt.date(2022, m, 1) for m in range(3, 7)]
+    cohort = spark.createDataFrame([(HOT_CUSTOMER,), ("cust-1",), ("no-transactions",)], "user_id string")
+    want = defaultdict(set)
+    for r in rows:
+        if r["reconciliation_id"] and r["customer_id"]:
+            day = r["cbs_transaction_datetime"]
+            want[r["customer_id"], day.month].add(r["reconciliation_id"])
+    with settings(spark, SKEWED_RUN):
+        df = cohorts.cohort_report(cohort, with_user_and_date(frame(spark, rows)).where("reconciliation_id is not null"), ["txns"], months, None, None)
+        got = {r.user_id: list(r)[1:] for r in df.collect()}
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert got == {"no-transactions": [None] * 4, **{u: [len(want[u, m.month]) for m in months] for u in (HOT_CUSTOMER, "cust-1")}}
+    # Plans are printed from the result down: the join with the cohort stands above the counting.
+    semi = plan.index("LeftSemi")
+    assert "reconciliation_id" not in plan[:semi] and "Aggregate" in plan[semi:]
+
+
 @pytest.mark.parametrize("accuracy", [100, 100_000])
 def test_exact_quartiles_with_a_hot_value(spark, accuracy):
     """Quartiles equal numpy's linear interpolation whether the band comes from the

@@ -1,7 +1,10 @@
 """Readers check required columns; sinks write versions without deleting and
 round-trip CSV with commas in values. Rows here are made up for the tests."""
 
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -40,3 +43,18 @@ def test_default_store_lives_under_the_shared_checkpoint_folder(spark):
     assert store.root == f"{shared}/results"
     stored = store.save(spark.createDataFrame([(1,)], "x int"), "t_default_root")
     assert stored.inputFiles() and all(shared in f for f in stored.inputFiles())
+
+
+def test_another_application_opens_the_newest_version(spark, scratch_dir):
+    """A new process finds a table by its name alone; a version still being written does not count."""
+    for n in (3, 5, 0):
+        ResultStore(spark, scratch_dir).save(spark.range(n), "numbers")
+    assert ResultStore(spark, scratch_dir).open("numbers").count() == 0
+    ResultStore(spark, scratch_dir).save(spark.range(4).selectExpr("id", "id % 2 AS part"), "numbers", ["part"])
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from finpulse.sources.sinks import ResultStore\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "ResultStore(spark, sys.argv[1]).open('numbers'); print('rows', spark.table('numbers').count())"
+    )
+    found = subprocess.run([sys.executable, "-c", code, scratch_dir], cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=120)
+    assert "rows 4" in found.stdout, found.stderr
