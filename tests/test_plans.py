@@ -2,6 +2,9 @@
 one task), no Expand in the matrix, filters and column pruning reach the Parquet scan."""
 
 from finpulse.jobs import cards, cohorts, ledger
+from finpulse.plans.cards import card_overview
+from finpulse.plans.ledger import current_versions
+from finpulse.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -39,7 +42,8 @@ def test_monthly_pnl_prunes_columns_and_pushes_filters(spark):
 
 
 def test_overview_reads_the_ledger_once_and_doubles_rows_at_most(spark):
-    df = cards.card_overview_report(spark, data())
+    # The report returns its stored copy, so this is the plan of what it stores.
+    df = card_overview(current_versions(Tables(spark, data()).ledger))
     text = plan_text(df)
     # One version choice: the rows and the per-id maxima, no second pass for user counts.
     assert text.count("ledger.parquet") <= 2
