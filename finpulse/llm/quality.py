@@ -82,10 +82,14 @@ def notice(line: Column) -> Column:
     return line.rlike(BOILERPLATE)
 
 
+def count_of(marks: str, text: Column) -> Column:
+    """How many characters of ``text`` are among ``marks``; everything between them is cut in long runs."""
+    return F.length(F.regexp_replace(text, f"[^{marks}]++", ""))
+
+
 def running_text(line: Column) -> Column:
     """Whether a line has a finished sentence, few symbols and no row of menu items."""
-    without = lambda marks: F.length(line) - F.length(F.translate(line, marks, ""))
-    return line.rlike(FINISHED) & (without(SEPARATORS) < 2) & (without(SYMBOLS) <= MOST_SYMBOLS * F.length(line))
+    return line.rlike(FINISHED) & (count_of(SEPARATORS, line) < 2) & (count_of(SYMBOLS, line) <= MOST_SYMBOLS * F.length(line))
 
 
 def cleaned(docs: DataFrame) -> DataFrame:
@@ -105,22 +109,23 @@ def judged(docs: DataFrame) -> DataFrame:
     text = F.col("text")
 
     def by_line(lines: Column) -> Column:
-        rest = F.filter(lines, lambda line: ~notice(line))
+        # Few lines are notices or no running text, so their characters are counted, not the others'.
+        kinds = F.transform(lines, lambda line: F.struct(line.alias("line"), F.when(notice(line), "notice").when(~running_text(line), "other").alias("kind")))
+        chars = lambda found, kind: word_chars(F.array_join(F.transform(F.filter(found, lambda x: x["kind"] == kind), lambda x: x["line"]), " "))
         return F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            word_chars(F.array_join(rest, " ")).alias("rest"),
-            word_chars(F.array_join(F.filter(rest, running_text), " ")).alias("running"))
+            once(kinds, lambda found: F.struct(chars(found, "notice").alias("notice"), chars(found, "other").alias("other"))).alias("chars"))
 
     def by_word(words: Column) -> Column:
-        return F.struct(F.size(words).cast("long").alias("n_words"), once(windows_of(words), repeated_words).cast("long").alias("n_repeat_words"))
+        return F.struct(F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"), once(windows_of(words), repeated_words).cast("long").alias("n_repeat_words"))
 
     # Exploding a single value makes it a column that later steps read instead of working it out again.
     rows = docs.select("doc_id", whole_text().alias("text")).select(
-        "doc_id", word_chars(text).alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        "doc_id", count_of(SYMBOLS, text).cast("long").alias("n_symbols"),
         F.explode(F.array(F.struct(once(F.filter(F.split(text, "\n"), has_words), by_line).alias("lines"), once(words_of(text), by_word).alias("words")))).alias("found"))
-    found = rows.select("doc_id", "word_chars", "n_symbols", "found.lines.*", "found.words.*")
-    lost = F.when(F.col("rest") > 0, 1 - F.col("running") / F.col("rest")).otherwise(1.0)
+    found = rows.select("doc_id", "n_symbols", "found.lines.*", "found.words.*")
+    rest = F.col("word_chars") - F.col("chars.notice")
+    lost = F.when(rest > 0, 1 - (rest - F.col("chars.other")) / rest).otherwise(1.0)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                         (~failed & (lost <= MOST_LOST)).alias("kept"), lost.alias("lost_share"))
