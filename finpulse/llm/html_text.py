@@ -249,7 +249,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [json.dumps(outline("#page", [parse(html)])) for html in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["host"], batch["turn"], pa.array(found, pa.string())], names=["host", "turn", "outline"])
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(found, pa.string())], names=["host", "outline"])
 
     def induce(group: pa.Table) -> pa.Table:
         trees = [json.loads(x) for x in sorted(group["outline"].to_pylist())]
@@ -258,10 +258,14 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         return pa.table({"host": group["host"][:1], "wrapper": [json.dumps(trees[0])]})
 
     turn = F.xxhash64("page_id", "html")
-    found = pages.where("host <> ''").select("host", turn.alias("turn"), "html").mapInArrow(outlines, "host string, turn long, outline string")
-    # One page of each of a few hash classes: a minimum, so a host of any size is reduced before the shuffle.
-    some = found.groupBy("host", F.pmod("turn", F.lit(PAGES_PER_HOST)).alias("class")).agg(F.min(F.struct("turn", "outline"))["outline"].alias("outline"))
-    return some.select("host", "outline").groupBy("host").applyInArrow(induce, "host string, wrapper string")
+    # One page of each of a few hash classes: a minimum, so a host of any size is reduced before
+    # the shuffle, and only the pages chosen are parsed.
+    some = (
+        pages.where("host <> ''")
+        .groupBy("host", F.pmod(turn, F.lit(PAGES_PER_HOST)).alias("class"))
+        .agg(F.min(F.struct(turn.alias("turn"), "html"))["html"].alias("html"))
+    )
+    return some.select("host", "html").mapInArrow(outlines, "host string, outline string").groupBy("host").applyInArrow(induce, "host string, wrapper string")
 
 
 def extracted(pages: DataFrame) -> DataFrame:
