@@ -43,24 +43,33 @@ GROUP_WORDS = 5
 SHARD_WORDS = 1_000_000
 
 
-def segments_of(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same anchor: first window, number of windows, anchor, and how
-    often the anchor's word group occurs in the text (a segment can repeat itself)."""
-    if len(hashes) < window:
-        return (np.array([], np.int64),) * 4
+def segments_of(hashes: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with the same anchor, for texts of ``sizes`` words that follow one another:
+    text number, first window, number of windows, anchor, and 2 where the anchor's word group
+    occurs again inside the run (which can then repeat itself), else 1."""
     group = min(GROUP_WORDS, window)
     n = len(hashes) - group + 1
+    if len(hashes) < window:
+        return (np.array([], np.int64),) * 5
     found = np.zeros(n, dtype=np.uint64)
     for i in range(group):
         found = found * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
     found, width, want = mix(found), 1, window - group + 1
-    distinct, times = np.unique(found, return_counts=True)
+    # The place stands in the low bits, so that the first of equal groups is the smallest.
+    bits = np.uint64(int(n).bit_length())
+    least = (found >> bits << bits) | np.arange(n, dtype=np.uint64)
     while width < want:  # minimum over ``want`` groups, by doubling
         step = min(width, want - width)
-        found, width = np.minimum(found[:-step], found[step:]), width + step
-    starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-    anchors = found[starts]
-    return starts, np.diff(np.append(starts, len(found))), anchors.view(np.int64), times[np.searchsorted(distinct, anchors)]
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    count = np.maximum(0, sizes - window + 1)
+    text = np.repeat(np.arange(len(sizes)), count)
+    at = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    place = (least[np.repeat(np.cumsum(sizes) - sizes, count) + at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    anchors = found[place]
+    starts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])])[: len(text)])
+    windows = np.diff(np.append(starts, len(text)))
+    again = place[starts] != place[starts + windows - 1]
+    return text[starts], at[starts], windows, anchors[starts].view(np.int64), 1 + again
 
 
 def merged(starts: list[int], ends: list[int]) -> tuple[list[int], list[int]]:
@@ -139,9 +148,10 @@ def candidates(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                found = [segments_of(hashes(text.split()), window) for text in texts_of(part["text"])]
-                row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-                start, windows, anchor, times = (np.concatenate([f[i] for f in found]) for i in range(4))
+                words = [text.split() for text in texts_of(part["text"])]
+                sizes = np.array([len(w) for w in words], dtype=np.int64)
+                row, start, windows, anchor, times = segments_of(hashes([w for some in words for w in some]), sizes, window)
+                row = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(row), part["mark"].take(row), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(anchor), pa.array(times.astype(np.int32))],
                     names=["doc_id", "mark", "start", "windows", "anchor", "times"])
