@@ -54,6 +54,11 @@ def user_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.user_clv(_window(Tables(spark, data_dir)))
 
 
+def profitable_user_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer month of the window that earned more than it cost, with all its lines."""
+    return _window(Tables(spark, data_dir)).where(F.col("month_net_clv") > 0)
+
+
 def profitable_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of users with strictly positive total CLV over the whole table."""
     return P.profitable_users(Tables(spark, data_dir).ltv_monthly)

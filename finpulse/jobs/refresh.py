@@ -10,12 +10,14 @@ job returns a summary of the tables it wrote with their row counts.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpulse import config as C
 from finpulse.config import PERIODS
+from finpulse.plans import activity as A
 from finpulse.plans import cards as CP
 from finpulse.plans import ledger as LG
 from finpulse.plans import ltv as P
@@ -101,3 +103,39 @@ def ltv_segment_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     }
     saved.update(save_concurrently(store, reports))
     return table_summary(saved)
+
+
+def stored_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the twelve tables that value and activity reports read by name; returns their sizes."""
+    t, store = Tables(spark, data_dir), ResultStore(spark)
+    window = store.save(P.ltv_window(t.ltv_monthly, PERIODS.value_first_month, PERIODS.value_last_month), "ltv_window")
+    grain = LG.transaction_detail_grain(LG.eligible_rows(t.ledger), PERIODS.detail_start, PERIODS.detail_end)
+    inputs = save_concurrently(store, {
+        "transaction_detail_grain": grain,
+        "value_segments": S.value_segments(P.user_clv(window)),
+        "transacting_users_ever": A.transacting_users(t.ledger, None, None),
+    })
+    segments = inputs["value_segments"]
+    viewers = A.screen_viewers(t.app_events, PERIODS.active_start, PERIODS.active_end)
+    tables = save_concurrently(store, {
+        "ltv_window_table": window.select(*P.WINDOW_COLUMNS),
+        "transaction_detail": LG.detail_from_grain(inputs["transaction_detail_grain"], LG.RAW_CARD_COLUMNS),
+        "transaction_detail_classified": LG.detail_from_grain(inputs["transaction_detail_grain"], LG.DERIVED_CARD_COLUMNS),
+        "rewards_monthly": R.rewards_monthly(t.user_rewards),
+        "credit_bands": S.credit_bands(t.credit_reports, t.onboarding),
+        "membership_levels": S.membership_levels(t.membership, window),
+        "active_users_by_source": A.active_users_by_source(viewers, inputs["transacting_users_ever"]),
+        "segment_lt100": segments.where(F.col("segment") == C.SEGMENT_LOW),
+        "segment_gt100": segments.where(F.col("segment") == C.SEGMENT_HIGH),
+    })
+    tables |= save_concurrently(store, {
+        "tagged_detail": S.tag_by_segment(tables["transaction_detail"], segments),
+        "tagged_detail_classified": S.tag_by_segment(tables["transaction_detail_classified"], segments),
+        "tagged_rewards": S.tag_by_segment(tables["rewards_monthly"], segments),
+    })
+    sizes = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("userid" if name == "credit_bands" else "user_id").alias("user_count"))
+        .select(F.lit(name).alias("table_name"), "row_count", "user_count")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, sizes)

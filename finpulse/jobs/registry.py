@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finpulse.jobs import cards, cohorts, ledger, ltv, refresh, streams
+from finpulse.jobs import cards, cohorts, customers, ledger, ltv, refresh, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -97,4 +97,12 @@ JOBS: dict[str, Job] = {
     "ledger_current_merge": streams.ledger_current_merge,
     "card_dashboard_refresh": refresh.card_dashboard_refresh,
     "ltv_segment_reports_refresh": refresh.ltv_segment_reports_refresh,
+    "card_reward_yield": cards.card_reward_yield,
+    "card_source_reconciliation": cards.card_source_reconciliation,
+    "profitable_user_months": ltv.profitable_user_months,
+    "customer_month_statement": customers.customer_month_statement,
+    "signup_retention": customers.signup_retention,
+    "daily_float_base": customers.daily_float_base,
+    "dormancy_risk": customers.dormancy_risk,
+    "stored_tables_publish": refresh.stored_tables_publish,
 }

@@ -284,3 +284,41 @@ def card_slice_totals(card_txns: DataFrame, scope: str = "DOMESTIC", ctype: str
             F.sum("txn_amount").cast(MONEY_SUM).alias("amount"),
         )
     )
+
+
+def reward_yield(priced: DataFrame, credits: DataFrame) -> DataFrame:
+    """Per month, scope and type: card transactions and their profit beside the points credited for them.
+
+    ``credits`` are credited postings; their points are summed per transaction (``txn_id``) first."""
+    slices = ["month_date", "card_scope", "card_type"]
+    points = credits.where(F.col("txn_id").isNotNull()).groupBy(F.col("txn_id").alias("reconciliation_id")).agg(
+        F.coalesce(F.sum("txn_amount"), F.lit(0)).alias("points"))
+    per_txn = priced.groupBy(*slices, "reconciliation_id").agg(F.sum("gross_profit").alias("gross_profit"))
+    return per_txn.join(points, "reconciliation_id", "left").groupBy(*slices).agg(
+        F.count(F.lit(1)).alias("card_txns"),
+        F.sum("gross_profit").cast(PRICE_SUM).alias("gross_profit"),
+        F.count("points").alias("rewarded_txns"),
+        F.coalesce(F.sum("points"), F.lit(0)).cast(MONEY_SUM).alias("points"),
+    )
+
+
+def source_reconciliation(card_txns: DataFrame, priced: DataFrame) -> DataFrame:
+    """Every card transaction of the prepared table or the ledger, and how the two compare."""
+    prepared = card_txns.where(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(F.max("txn_amount").alias("prepared"))
+    ledger = priced.select("reconciliation_id", "transaction_amount").distinct()
+    both = prepared.join(ledger, F.col("txn_id") == F.col("reconciliation_id"), "full_outer")
+    amount = F.col("transaction_amount")
+    merged = both.groupBy(F.coalesce("txn_id", "reconciliation_id").alias("txn_id")).agg(
+        F.count("txn_id").alias("in_prepared"),
+        F.count("reconciliation_id").alias("in_ledger"),
+        F.max("prepared").alias("card_txns_amount"),
+        F.max(F.when(amount == F.col("prepared"), amount)).alias("matching"),
+        F.max(amount).alias("greatest"),
+    )
+    outcome = (
+        F.when(F.col("in_ledger") == 0, "only_card_txns")
+        .when(F.col("in_prepared") == 0, "only_ledger")
+        .when(F.col("matching").isNotNull(), "matched")
+        .otherwise("amount_differs")
+    )
+    return merged.select("txn_id", outcome.alias("outcome"), "card_txns_amount", F.coalesce("matching", "greatest").alias("ledger_amount"))
