@@ -2,7 +2,7 @@
 
 Each line is checked for a finished ending, for being navigation (menu items
 behind separators) and for boilerplate. Lines that fail are removed. A document
-that loses more than ``MOST_LOST`` of its text in this way is rejected, as are
+that loses more than ``MOST_LOST`` of its text in this way, boilerplate included, is rejected, as are
 those with few words or with much repetition. Only built-in Spark functions are used.
 
 Repeated passages are found by hashing each window of five words and sorting
@@ -92,9 +92,13 @@ def running_text(line: Column) -> Column:
     return line.rlike(FINISHED) & (count_of(SEPARATORS, line) < 2) & (count_of(SYMBOLS, line) <= MOST_SYMBOLS * F.length(line))
 
 
+def fails(line: Column) -> Column:
+    return notice(line) | ~running_text(line)
+
+
 def cleaned(docs: DataFrame) -> DataFrame:
     """doc_id and clean_text: the lines that pass, in order."""
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: has_words(line) & running_text(line) & ~notice(line))
+    lines = F.filter(F.split(whole_text(), "\n"), lambda line: has_words(line) & ~fails(line))
     return docs.select("doc_id", F.array_join(lines, "\n").alias("clean_text"))
 
 
@@ -104,17 +108,15 @@ def word_chars(text: Column) -> Column:
 
 def judged(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept and lost_share (word characters in lines that are not
-    running text, as a share of those outside notices)."""
+    n_repeat_words, base_failed, kept and lost_share (word characters in lines that fail, as a
+    share of all)."""
     text = F.col("text")
 
     def by_line(lines: Column) -> Column:
-        # Few lines are notices or no running text, so their characters are counted, not the others'.
-        kinds = F.transform(lines, lambda line: F.struct(line.alias("line"), F.when(notice(line), "notice").when(~running_text(line), "other").alias("kind")))
-        chars = lambda found, kind: word_chars(F.array_join(F.transform(F.filter(found, lambda x: x["kind"] == kind), lambda x: x["line"]), " "))
+        # Few lines fail, so their characters are counted, not the others'.
         return F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            once(kinds, lambda found: F.struct(chars(found, "notice").alias("notice"), chars(found, "other").alias("other"))).alias("chars"))
+            word_chars(F.array_join(F.filter(lines, fails), " ")).alias("lost_chars"))
 
     def by_word(words: Column) -> Column:
         return F.struct(F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"), once(windows_of(words), repeated_words).cast("long").alias("n_repeat_words"))
@@ -124,8 +126,7 @@ def judged(docs: DataFrame) -> DataFrame:
         "doc_id", count_of(SYMBOLS, text).cast("long").alias("n_symbols"),
         F.explode(F.array(F.struct(once(F.filter(F.split(text, "\n"), has_words), by_line).alias("lines"), once(words_of(text), by_word).alias("words")))).alias("found"))
     found = rows.select("doc_id", "n_symbols", "found.lines.*", "found.words.*")
-    rest = F.col("word_chars") - F.col("chars.notice")
-    lost = F.when(rest > 0, 1 - (rest - F.col("chars.other")) / rest).otherwise(1.0)
+    lost = F.when(F.col("word_chars") > 0, F.col("lost_chars") / F.col("word_chars")).otherwise(1.0)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                         (~failed & (lost <= MOST_LOST)).alias("kept"), lost.alias("lost_share"))

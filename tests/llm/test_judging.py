@@ -98,6 +98,12 @@ def test_quality_lines(spark):
     assert {r.doc_id for r in quality.judged(docs).collect() if r.kept} == {1, 3}
 
 
+def test_quality_counts_notices_as_lost(spark):
+    text = "Two short words.\nThis work is licensed under the GNU General Public License, version 3."
+    found = quality.judged(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert not found.base_failed and not found.kept and found.lost_share == pytest.approx(59 / 73)
+
+
 def test_page_text_without_template(spark):
     page = lambda i: f"<div id=top>Site name</div><div class=c><p>Text {i}<p>more &amp;\n more<br>{i}</div><div class=comments>me too</div><div class=low>All rights</div>"
     rows = [(i, f"http://a.x/{i}", page(i)) for i in range(40)] + [(98, None, None), (99, "", "<nav>x</nav><p>a<p>b<script>'</p>'</script>")]
