@@ -39,6 +39,9 @@ BOILERPLATE = (
     r"(released|licensed) under|click here|sign up for|subscribe to our|share this (page|article)|back to top|powered by|lorem ipsum)\b|©"
 )
 
+#: Words of a line for each such phrase in it, at most, for the line to be a notice. Longer lines are text that mentions one.
+NOTICE_WORDS = 15
+
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
@@ -79,7 +82,9 @@ def has_words(line: Column) -> Column:
 
 
 def notice(line: Column) -> Column:
-    return line.rlike(BOILERPLATE)
+    """Whether phrases of notices make up much of a line."""
+    short = F.size(words_of(line)) <= NOTICE_WORDS * F.regexp_count(line, F.lit(BOILERPLATE))
+    return F.when(line.rlike(BOILERPLATE), short).otherwise(False)
 
 
 def count_of(marks: str, text: Column) -> Column:

@@ -104,6 +104,15 @@ def test_quality_counts_notices_as_lost(spark):
     assert not found.base_failed and not found.kept and found.lost_share == pytest.approx(59 / 73)
 
 
+def test_quality_keeps_long_lines_that_mention_a_notice(spark):
+    article = ("The old mill by the river is powered by water again. Volunteers spent three summers on the wheel, "
+               "and the baker in the village now buys all of its flour. Visitors can see it at work on Sundays.")
+    notices = "We use cookies to show you pages that suit you, and if you stay on this site we take it that you accept cookies."
+    docs = spark.createDataFrame([(1, article), (2, notices)], "doc_id long, text string")
+    assert {r.doc_id: (r.kept, r.lost_share) for r in quality.judged(docs).collect()} == {1: (True, 0.0), 2: (False, 1.0)}
+    assert {r.doc_id: r.clean_text for r in quality.cleaned(docs).collect()} == {1: article, 2: ""}
+
+
 def test_page_text_without_template(spark):
     page = lambda i: f"<div id=top>Site name</div><div class=c><p>Text {i}<p>more &amp;\n more<br>{i}</div><div class=comments>me too</div><div class=low>All rights</div>"
     rows = [(i, f"http://a.x/{i}", page(i)) for i in range(40)] + [(98, None, None), (99, "", "<nav>x</nav><p>a<p>b<script>'</p>'</script>")]
