@@ -15,6 +15,9 @@ as a segment. Then:
 3. Each shard of anchors gets a compressed FM-index of its segments. The
    segments are streamed through it by backward search, which
    finds the windows held at least twice and where they occur first.
+   The surroundings of a very common passage differ in each document but share an anchor. Anchors
+   of more than ``MOST_ANCHOR_WORDS`` words are therefore split further, by each whole window,
+   whose first place is a minimum. So no anchor has to fit in one task.
 4. The stretches found go back to their documents, and their words are removed.
 
 Words are compared by 64-bit hashes. Null texts have no words. Rows that repeat
@@ -39,8 +42,10 @@ from finpulse.llm.fm_index import FmIndex
 
 WINDOW_WORDS = 20
 GROUP_WORDS = 5
-#: Words indexed at once; a larger group of segments with one anchor is indexed whole.
+#: Words indexed at once, not counting the last anchor's.
 SHARD_WORDS = 1_000_000
+#: Words in all segments of an anchor, at most, for them to be indexed together.
+MOST_ANCHOR_WORDS = 50_000
 
 
 def segments_of(hashes: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -140,7 +145,8 @@ def same_document(a: str, b: str) -> Column:
 
 
 def candidates(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id, mark, segments (array of start, windows, anchor) whose anchors occur more than once."""
+    """doc_id, mark, segments (array of start, windows, anchor, large) whose anchors occur more than
+    once; large ones are of anchors with too many words to be indexed together."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +163,56 @@ def candidates(docs: DataFrame, window: int) -> DataFrame:
                     names=["doc_id", "mark", "start", "windows", "anchor", "times"])
 
     segments = marked(docs).mapInArrow(run, f"doc_id {kind}, mark int, start int, windows int, anchor long, times int")
-    repeated = segments.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
+    words = F.sum(F.col("windows") + F.lit(window - 1).cast("long"))
+    repeated = segments.groupBy("anchor").agg(F.sum("times").alias("times"), (words > MOST_ANCHOR_WORDS).alias("large")).where("times > 1").select("anchor", "large")
     return join_groups(segments.drop("times"), repeated, ["anchor"], "inner").groupBy("doc_id", "mark").agg(
-        F.collect_list(F.struct("start", "windows", "anchor")).alias("segments"))
+        F.collect_list(F.struct("start", "windows", "anchor", "large")).alias("segments"))
+
+
+def in_order(table: pa.Table) -> pa.Table:
+    """Segments in the order of their places, those with null ids first."""
+    table = table.sort_by([(c, "ascending") for c in ("doc_id", "mark", "start")])
+    return pa.concat_tables([table.filter(table["doc_id"].is_null()), table.filter(table["doc_id"].is_valid())])
+
+
+def repeats_by_window(segments: DataFrame, window: int) -> DataFrame:
+    """doc_id, mark, start and end of stretches of windows in ``segments`` that occur earlier in them."""
+    kind = segments.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first place of each window in a batch; later ones as stretches, without content."""
+        hashes = WordHashes()
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = in_order(pa.Table.from_batches([batch])).combine_chunks()
+            count = table["windows"].to_numpy().astype(np.int64)
+            words = hashes([w for text in table["words"].to_pylist() for w in text.split()])
+            found = np.zeros(len(words) - window + 1, dtype=np.uint64)
+            for i in range(window):
+                found = found * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(found)]
+            row = np.repeat(np.arange(len(count)), count)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            content = mix(found[np.arange(len(row)) + row * (window - 1)]).view(np.int64)
+            new = np.zeros(len(row), dtype=bool)
+            new[np.unique(content, return_index=True)[1]] = True
+            late = np.flatnonzero(~new)
+            breaks = np.flatnonzero((np.diff(late) != 1) | (np.diff(row[late]) != 0)) + 1 if len(late) else late
+            low, high = (late[np.append(0, breaks)], late[np.append(breaks - 1, len(late) - 1)]) if len(late) else (late, late)
+            low, high = np.append(np.flatnonzero(new), low), np.append(np.flatnonzero(new), high)
+            of, is_new = pa.array(row[low]), np.arange(len(low)) < new.sum()
+            start = table["start"].to_numpy()[row[low]]
+            columns = [table[c].take(of).combine_chunks() for c in ("doc_id", "mark", "anchor")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array((start + at[low]).astype(np.int32)), pa.array((start + at[high] + window).astype(np.int32)), pa.array(content[low], mask=~is_new)],
+                names=["doc_id", "mark", "anchor", "start", "end", "content"])
+
+    found = stored(segments.mapInArrow(run, f"doc_id {kind}, mark int, anchor long, start int, end int, content long"), "windows")
+    windows, place = found.where("content is not null"), F.struct("doc_id", "mark", "start")
+    first = windows.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    late = join_groups(windows, first, ["anchor", "content"], "inner").where(~place.eqNullSafe(F.col("first")))
+    columns = ["doc_id", "mark", "start", "end"]
+    return found.where("content is null").select(columns).unionByName(late.select(columns))
 
 
 def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -173,10 +226,10 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
 
         unpack = zstandard.ZstdDecompressor().decompress
         first: dict[bytes, tuple] = {}
-        names = ["doc_id", "mark", "start", "windows", "anchor", "words"]
+        names = ["doc_id", "mark", "start", "windows", "anchor", "large", "words"]
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            kinds = [id_type, pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+            kinds = [id_type, pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=names)
 
         id_type = None
@@ -186,7 +239,7 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
                 words = unpack(packed).split()
                 for s in segments:
                     text = b" ".join(words[s["start"] : s["start"] + s["windows"] + window - 1])
-                    new = ((doc_id is not None, doc_id, mark, s["start"]), s["windows"], s["anchor"], text)
+                    new = ((doc_id is not None, doc_id, mark, s["start"]), s["windows"], s["anchor"], s["large"], text)
                     key = hashlib.blake2b(text, digest_size=16).digest()
                     old = first.get(key)
                     if old is None:
@@ -194,19 +247,18 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
                     elif old[0] != new[0]:
                         if new[0] < old[0]:
                             first[key], new = new, old
-                        late.append((*new[0][1:], new[1], None, None))
+                        late.append((*new[0][1:], new[1], None, None, None))
             if late:
                 yield batch_of(late)
-        rows = [(*place[1:], windows, anchor, text) for place, windows, anchor, text in first.values()]
+        rows = [(*place[1:], *rest) for place, *rest in first.values()]
         for at in range(0, len(rows), 20_000):
             yield batch_of(rows[at : at + 20_000])
 
-    segments = stored(texts.mapInArrow(cut, f"doc_id {kind}, mark int, start int, windows int, anchor long, words binary"), "segments")
-    shards = segments.where("anchor is not null").repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor", "doc_id", "mark", "start")
+    segments = stored(texts.mapInArrow(cut, f"doc_id {kind}, mark int, start int, windows int, anchor long, large boolean, words binary"), "segments")
+    shards = segments.where("not large").drop("large").repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor", "doc_id", "mark", "start")
 
     def search(table: pa.Table) -> pa.RecordBatch:
-        table = table.sort_by([(c, "ascending") for c in ("doc_id", "mark", "start")])
-        table = pa.concat_tables([table.filter(table["doc_id"].is_null()), table.filter(table["doc_id"].is_valid())])
+        table = in_order(table)
         texts, numbers = table["words"].to_pylist(), {}
         for i, text in enumerate(texts):
             numbers.setdefault(text, i)
@@ -240,7 +292,7 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
 
     found = shards.mapInArrow(run, f"doc_id {kind}, mark int, start int, end int")
     whole = segments.where("anchor is null").select("doc_id", "mark", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    return found.unionByName(whole)
+    return found.unionByName(whole).unionByName(repeats_by_window(segments.where("large"), window))
 
 
 def with_kept_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

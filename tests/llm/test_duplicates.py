@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from finpulse.llm import exact_dedup, simhash, substring_dedup
@@ -103,7 +104,9 @@ def kept_words(rows, window):
     return out
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("most", [substring_dedup.MOST_ANCHOR_WORDS, 500, 0])
+def test_repeated_passages(spark, monkeypatch, most):
+    monkeypatch.setattr(substring_dedup, "MOST_ANCHOR_WORDS", most)
     rng = random.Random(3)
     passages = [rng.choices("abcde", k=30) for _ in range(4)]
     text = lambda: " ".join(sum((rng.choice(passages) if rng.random() < 0.5 else rng.choices("abcde", k=rng.randint(1, 25)) for _ in range(rng.randint(0, 5))), []))
@@ -116,6 +119,21 @@ def test_repeated_passages(spark):
     assert cut[501].text is None and cut[1].side == "s"
 
 
+def test_surroundings_of_a_common_passage_are_not_indexed_together(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("aeioustrnl", k=6))
+    passage = [word() for _ in range(30)]
+    rows = [(i, " ".join([*(word() for _ in range(15)), *passage, *(word() for _ in range(15))])) for i in range(3000)]
+    docs = frame(spark, rows)
+    sizes = defaultdict(int)
+    for r in substring_dedup.candidates(docs, 20).collect():
+        for s in r.segments:
+            sizes[s.anchor] += 0 if s.large else s.windows + 19
+    assert max(sizes.values()) <= 50_000
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substring_dedup.with_kept_words(docs).collect()}
+    assert found == kept_words(rows, 20) and found[0][1] == 0 and all(found[i][1] >= 30 for i in range(1, 3000))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.text_groups(none).count() == 0
