@@ -1,28 +1,25 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. For each host a few pages (at most
-``PAGES_PER_HOST``, spread by a hash) are turned into trees and aligned by
-simple tree matching: equal roots match, and the best in-order pairing of
-their children is found by dynamic programming. Aligned places whose text
-is the same on every page are template; places whose text varies are slots.
-The aligned tree is the host's wrapper.
-
-Each page is then matched with its host's wrapper. Text in slots is kept, but for parts
+Pages of one host share a template. Every page is turned into a tree, and each element gets its
+place there: the labels on the way to it. How often each text stands at a place is
+counted over all pages of the host. Places whose text is the same on nearly all pages that have them are
+template; places whose text varies are slots. Places are also told apart by the
+elements beside them, so that a rarer kind of page has a template of its own.
+
+Text in slots is kept, but for parts
 that vary without being content: menus, page headers and footers, side bars,
 notices, adverts, forms and reader comments, known by their tags, roles
 and class names. Where a page marks its article, everything else in
 the article is kept, whether it varies or not.
 
 Every page is parsed whole and gives one row. A null page is empty and has no text. A page
-whose url is null or has no host is judged without a wrapper, as is a host's
+whose url is null or has no host is judged without a template, as is a host's
 only page. Repeated rows are extracted each for itself.
 """
 
 from __future__ import annotations
 
-import json
 import re
-import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpulse.llm import urls
-from finpulse.llm.common import join_groups
+from finpulse.llm.common import join_groups, stored
 from finpulse.sources.tables import table_path
 
-PAGES_PER_HOST = 8
-#: Pages that must agree before a text counts as the template's.
+#: Pages that must agree before a text counts as the template's; pages with the same text are one.
 LEAST_PAGES = 3
+#: Their share among the pages that have the place.
+LEAST_SHARE = 0.9
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text; all others begin and end a block.
@@ -150,74 +148,58 @@ def grouped(node: Node) -> list[tuple[str, list[Node]]]:
     return found
 
 
-def outline(label: str, nodes: list[Node], depth: int = 0) -> list:
-    """A template node: [label, checksum of its text, pages seen, children]. Below 40 levels, and
-    under repeated elements, text is not told apart any further."""
-    text = " ".join(" ".join(texts(nodes)).split())
-    inner = grouped(nodes[0]) if len(nodes) == 1 and depth < 40 else []
-    return [label, zlib.crc32(text.encode("utf-8", "replace")), 1, [outline(name, found, depth + 1) for name, found in inner]]
-
-
-def match(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching of two template nodes: the number of pairs of nodes matched, and how
-    the children pair up."""
-    if a[0] != b[0]:
-        return 0, []
-    left, right = a[3], b[3]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(x, y)[0] if x[0] == y[0] else 0)
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return best[-1][-1] + 1, pairs[::-1]
-
-
-def merge(wrapper: list, page: list) -> None:
-    """Align ``page`` with ``wrapper`` and fold it in. Text that differs makes a place a slot (None)."""
-    wrapper[2] += page[2]
-    if wrapper[1] != page[1]:
-        wrapper[1] = None
-    pairs = match(wrapper, page)[1]
-    for i, j in pairs:
-        merge(wrapper[3][i], page[3][j])
-    new = {j for j in range(len(page[3]))} - {j for _, j in pairs}
-    wrapper[3] += [page[3][j] for j in sorted(new)]
-
-
-def template_nodes(root: Node, wrapper: list) -> set[int]:
-    """Elements of a page (by id()) whose text is the same on all pages the wrapper was made from."""
-    found: set[int] = set()
-    todo = [(wrapper, outline("#page", [root]), [root])]
-    while todo:
-        known, own, nodes = todo.pop()
-        if known[1] is not None and known[1] == own[1] and known[2] >= LEAST_PAGES:
-            found.update(map(id, nodes))
-        elif len(nodes) == 1:
-            inner = grouped(nodes[0])
-            todo += [(known[3][i], own[3][j], inner[j][1]) for i, j in match(known, own)[1]]
-    return found
+def checksum(text: str) -> int:
+    import xxhash
 
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1
 
-def main_text(html: str, wrapper: list | None = None) -> str:
-    """The page's content: its blocks in page order, a blank line between them."""
-    root = parse(html)
-    template = template_nodes(root, wrapper) if wrapper else set()
+
+def text_of(nodes: list) -> int:
+    return checksum(" ".join(" ".join(texts(nodes)).split()))
+
+
+def places(root: Node) -> Iterator[tuple[list[Node], list[int], int]]:
+    """Elements, their places and a checksum of their text. An element's place is its path with its
+    number among equal labels, counted from the start, from the end, and along with all labels beside
+    it. Below 40 levels, and under repeated elements, text is not told apart any further."""
+    todo = [(root, 0, 0)]
+    while todo:
+        node, path, depth = todo.pop()
+        inner = grouped(node)
+        labels = [label for label, _ in inner]
+        beside = " ".join(labels)
+        for i, (label, nodes) in enumerate(inner):
+            before, after = labels[:i].count(label), labels[i + 1 :].count(label)
+            here = checksum(f"{path}/{label}/{before}")
+            yield nodes, [here, checksum(f"{path}/{label}/-{after}"), checksum(f"{here}/{beside}")], text_of(nodes)
+            if len(nodes) == 1 and depth < 40:
+                todo.append((nodes[0], here, depth + 1))
+
+
+def articles_of(root: Node) -> list[Node]:
+    """The outermost articles."""
     articles, todo = [], [root]
-    while todo:  # outermost articles
+    while todo:
         node = todo.pop()
         if isinstance(node, Node) and not (node is not root and furniture(node, is_article(node))):
             if is_article(node):
                 articles.append(node)
             else:
                 todo.extend(reversed(node.children))
+    return articles
+
+
+def main_text(html: str, template: set[int] = frozenset()) -> str:
+    """The page's content: its blocks in page order, a blank line between them. ``template`` has
+    place and text (combined by exclusive or) of what is the host's."""
+    root = parse(html)
+    articles = articles_of(root)
+    known = {id(node) for nodes, at, text in places(root) if any(place ^ text in template for place in at) for node in nodes} if template and not articles else set()
+    return content(root, articles, known)
+
+
+def content(root: Node, articles: list[Node], template: set[int]) -> str:
+    """Text of the articles, or else of the page without the elements (by id()) in ``template``."""
     blocks, now = [], []
 
     def end_block() -> None:
@@ -243,43 +225,42 @@ def main_text(html: str, wrapper: list | None = None) -> str:
     return "\n\n".join(blocks)
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """host and wrapper (JSON) of every host with several pages; needs host, page_id and html."""
-
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [json.dumps(outline("#page", [parse(html)])) for html in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(found, pa.string())], names=["host", "outline"])
-
-    def induce(group: pa.Table) -> pa.Table:
-        trees = [json.loads(x) for x in sorted(group["outline"].to_pylist())]
-        for tree in trees[1:]:
-            merge(trees[0], tree)
-        return pa.table({"host": group["host"][:1], "wrapper": [json.dumps(trees[0])]})
-
-    turn = F.xxhash64("page_id", "html")
-    # One page of each of a few hash classes: a minimum, so a host of any size is reduced before
-    # the shuffle, and only the pages chosen are parsed.
-    some = (
-        pages.where("host <> ''")
-        .groupBy("host", F.pmod(turn, F.lit(PAGES_PER_HOST)).alias("class"))
-        .agg(F.min(F.struct(turn.alias("turn"), "html"))["html"].alias("html"))
-    )
-    return some.select("host", "html").mapInArrow(outlines, "host string, outline string").groupBy("host").applyInArrow(induce, "host string, wrapper string")
+def host_templates(pages: DataFrame) -> DataFrame:
+    """host and template (place and text, combined) of every host; needs host, page and places."""
+    seen = pages.where("host <> ''").select("host", "page", F.explode("places").alias("at")).select("host", "page", "at.*")
+    times = seen.groupBy("host", "place", "text").agg(F.count_distinct("page").alias("pages"))
+    most = times.groupBy("host", "place").agg(F.sum("pages").alias("all"), F.max(F.struct("pages", "text")).alias("most"))
+    same = most.where((F.col("most.pages") >= LEAST_PAGES) & (F.col("most.pages") >= LEAST_SHARE * F.col("all")))
+    return same.groupBy("host").agg(F.collect_list(F.col("place").bitwiseXOR(F.col("most.text"))).alias("template"))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every page."""
-    rows = pages.select("page_id", "url", urls.host("url").alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    joined = join_groups(rows, host_wrappers(rows), ["host"])
+    kind = pages.schema["page_id"].dataType.simpleString()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places for the template, and the text of pages that mark their article; others keep their html."""
+        at = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.int64())]))
+        for batch in batches:
+            found = []
+            for html in batch["html"].to_pylist():
+                root = parse(html)
+                articles = articles_of(root)
+                found.append((content(root, articles, set()) if articles else None, None if articles else html, text_of([root]),
+                              [{"place": place, "text": text} for _, some, text in places(root) for place in some]))
+            columns = [pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.string(), pa.int64(), at))] if found else [pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), at)]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], *columns], names=["page_id", "url", "host", "main", "html", "page", "places"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(html, json.loads(wrapper) if wrapper else None) for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())]
+            found = [main_text(html, set(template or ())) for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())], names=["page_id", "url", "text"])
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return joined.select("page_id", "url", "html", "wrapper").mapInArrow(run, f"page_id {kind}, url string, text string")
+    rows = pages.select("page_id", "url", urls.host("url").alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    rows = stored(rows.mapInArrow(read, f"page_id {kind}, url string, host string, main string, html string, page long, places array<struct<place: long, text: long>>"), "pages")
+    bare = join_groups(rows.where("main is null").select("page_id", "url", "host", "html"), host_templates(rows), ["host"])
+    found = bare.select("page_id", "url", "html", "template").mapInArrow(run, f"page_id {kind}, url string, text string")
+    return rows.where("main is not null").select("page_id", "url", F.col("main").alias("text")).unionByName(found)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,14 @@ def test_page_text_without_template(spark):
     assert found == {**{i: f"Text {i}\n\nmore & more {i}" for i in range(40)}, 98: "", 99: "a\n\nb"}
 
 
+def test_page_text_of_a_rare_kind_of_page(spark):
+    usual = lambda i: f"<div>Site name</div><div class=c><p>Text {i}</div>"
+    rare = lambda i: f"<div>Site name</div><section>Ask our desk</section><div class=c><p>Answer {i}</div><div>Open all week</div>"
+    rows = [(i, f"http://a.x/{i}", usual(i) if i % 10 else rare(i)) for i in range(200)]
+    found = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Text {i}" if i % 10 else f"Answer {i}" for i in range(200)}
+
+
 @pytest.mark.parametrize("html, text", [
     ("<header>H</header><article><header><h1>T</h1></header><p>One <b>bold</b><p>Two<aside>x</aside><form>y</form></article><footer>f", "T\n\nOne bold\n\nTwo"),
     ("<main><ul><li>a<li>b</ul><div class='ad-box'>buy</div></main><p>outside", "a\n\nb"),
