@@ -79,14 +79,22 @@ def path_templates(paths: DataFrame) -> DataFrame:
     return join_groups(tree, shares, ["host", "template"]).select("host", "segments", "template", "blocked_share")
 
 
-def judged(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def segments_of(path: str) -> Column:
+    return F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
+
+
+def judged(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labels: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule (null if none fits), verdict, template and blocked_share (both
-    null where a rule decides)."""
+    null where a rule decides). ``labels`` (url, verdict: block or allow) are learned from as well."""
     rows = pages.select("page_id", urls.host("url").alias("host"), urls.path("url").alias("path"))
     rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda found, r: found.when(F.col("rule") == r[1], r[0]), rules, F.when(F.lit(False), ""))
-    rows = rows.withColumn("by_rule", by_rule).withColumn("segments", F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, LEVELS))
-    paths = rows.groupBy("host", "segments").agg(
+    rows = rows.withColumn("by_rule", by_rule).withColumn("segments", segments_of("path"))
+    known = rows.select("host", "segments", "by_rule")
+    if labels is not None:
+        given = labels.select(urls.host("url").alias("host"), urls.path("url").alias("path"), "verdict")
+        known = known.union(given.select("host", segments_of("path"), "verdict"))
+    paths = known.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count_if(F.col("by_rule") == "block").alias("blocked"), F.count_if(F.col("by_rule") == "allow").alias("allowed"))
     found = join_groups(rows, path_templates(stored(paths, "paths")), ["host", "segments"])
     learned = F.when((F.col("host") != "") & (F.col("blocked_share") >= MOST_BLOCKED), "block").otherwise("allow")

@@ -149,3 +149,10 @@ def test_url_rules_and_templates(spark):
     assert [found[i].verdict for i in range(9)] == ["allow", "allow", "allow", "block", "allow", "block", "allow", "allow", "allow"]
     assert {found[i].verdict for i in range(100, 140)} == {"block"} and {found[i].verdict for i in range(200, 240)} == {"allow"}
     assert url_filter.judged(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_url_templates_from_labelled_urls(spark):
+    pages = spark.createDataFrame([(i, f"http://m.com/{'bad' if i % 2 else 'good'}/{i}") for i in range(40)], "page_id long, url string")
+    labels = spark.createDataFrame([(f"http://m.com/{'bad' if i % 2 else 'good'}/{i}", "block" if i % 2 else "allow") for i in range(100, 140)], "url string, verdict string")
+    found = {r.page_id: r.verdict for r in url_filter.judged(pages, (), labels).collect()}
+    assert found == {i: "block" if i % 2 else "allow" for i in range(40)}
