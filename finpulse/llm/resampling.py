@@ -50,10 +50,14 @@ TEXTS_AT_ONCE = 500
 
 
 def frequent_words(docs: DataFrame, most: int = HEAD_WORDS) -> list[bytes]:
-    """The words that occur most often in all documents, most frequent first."""
+    """The words that make up at least one in ``most`` of all words, most frequent first.
+    There can't be more than ``most`` of them, so they fit the driver whatever the corpus holds."""
     words = docs.select(F.explode(F.split(F.translate("text", UPPER, LOWER), GAPS)).alias("word"))
-    counts = words.where(F.octet_length("word").between(1, HEAD_WORD_BYTES)).groupBy("word").agg(F.count("*").alias("n"))
-    return [row.word.encode() for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    words = words.where(F.octet_length("word").between(1, HEAD_WORD_BYTES))
+    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") * most >= total).collect()
+    return [row.word.encode() for row in sorted(found, key=lambda row: (-row.n, row.word))]
 
 
 class Head:
