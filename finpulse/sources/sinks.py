@@ -1,12 +1,15 @@
-"""Sinks: named result tables and CSV export.
+"""Sinks: named tables and CSV export.
 
-Results are written as immutable Parquet versions under a result root
-(``<root>/<name>/run=<run id>``) and published in the session as a temporary
-view of the same name, so ``spark.table(name)`` returns the newest version. Other
-sessions open it with :meth:`ResultStore.open`.
-Writing a new version replaces the table for readers without deleting the
-previous one; nothing is ever removed by the library. Returned DataFrames read
-the stored version back, which also cuts the lineage of long plans.
+A named table is a series of immutable Parquet versions under a result root
+(``<root>/<name>/run=<run id>``), a log of the versions that are complete, and a view
+of the same name in Spark's catalog that reads the newest one. Replacing the view is one
+step in the catalog, so ``spark.table(name)`` never sees half a version. All sessions
+of an application share the catalog, and with a metastore all applications do; where there is
+none, :meth:`ResultStore.open` or :meth:`ResultStore.attach` bring the names back.
+
+Storing a table again or dropping it deletes no files; a version that is no longer
+current can be removed by whoever owns the folder. Returned DataFrames read the stored version
+back, which also cuts the lineage of long plans.
 
 The result root is an argument; by default it is ``<checkpoint root>/results``
 under the cluster's shared checkpoint folder (see :func:`checkpoint_root`), so
@@ -16,16 +19,17 @@ machine-local disk.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from finpulse.sources.log import CommitLog, new_run_id
 
 
-def new_run_id() -> str:
-    """Run ids sort by time."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:10]
+class TableNotStoredError(LookupError):
+    """Raised when a named table was never stored, or was dropped."""
 
 
 def default_result_root(spark: SparkSession) -> str:
@@ -55,7 +59,7 @@ def checkpoint_root(spark: SparkSession, root: str | None = None) -> str:
 
 
 class ResultStore:
-    """Writes named results as versioned Parquet tables and publishes views."""
+    """Stores, opens and drops named tables."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
         self.spark = spark
@@ -65,28 +69,51 @@ class ResultStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}/run={self.run_id}"
 
+    def _log(self, name: str) -> CommitLog:
+        """Versions by time; a null path says that the table was dropped."""
+        return CommitLog(self.spark, f"{self.root}/{name}/versions", "at string, name string, path string, schema string")
+
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return it read back."""
+        """Store ``df`` as the new version of table ``name`` and return it read back."""
         path = self.path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        stored = self.spark.read.schema(df.schema).parquet(path)
-        if partition_by:
-            stored = stored.select(*df.columns)
-        stored.createOrReplaceTempView(name)
-        return stored
+        self._log(name).append([(new_run_id(), name, path, df.schema.json())])
+        return self._publish(name, path, df.schema)
+
+    def _publish(self, name: str, path: str, schema: StructType) -> DataFrame:
+        found = self.spark.read.schema(schema).parquet(path).select(*[f"`{c}`" for c in schema.names])
+        if not found.inputFiles():  # no rows and partitioned: the view needs a file that has the columns
+            found.write.mode("append").parquet(path)
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}`")
+        return found
 
     def open(self, name: str) -> DataFrame:
-        """The newest version of table ``name``, whichever application wrote it, also as a view.
-
-        Files appear in a version's folder only once it is written in full."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{self.root}/{name}")
-        version = files.select(F.max(F.regexp_extract("path", "/(run=[^/]+)/", 1))).first()[0]
-        found = self.spark.read.parquet(f"{self.root}/{name}/{version}")
-        found.createOrReplaceTempView(name)
-        return found
+        """The newest complete version of table ``name``, whichever application stored it."""
+        newest = self._log(name).read().orderBy(F.desc("at")).first()
+        if newest is None or newest.path is None:
+            raise TableNotStoredError(f"no table {name!r} under {self.root}")
+        return self._publish(name, newest.path, StructType.fromJson(json.loads(newest.schema)))
+
+    def drop(self, name: str) -> None:
+        """Take ``name`` out of use; a name that isn't there is no error. Files stay, for those who still read them."""
+        self._log(name).append([(new_run_id(), name, None, None)])
+        self.spark.sql(f"DROP VIEW IF EXISTS `{name}`")
+
+    def names(self) -> list[str]:
+        """The tables that can be opened."""
+        newest = self._log("*").read().groupBy("name").agg(F.max_by(F.col("path").isNotNull(), "at").alias("stored"))
+        return sorted(row.name for row in newest.where("stored").collect())
+
+    def attach(self) -> list[str]:
+        """Put all stored tables into this application's catalog; returns their names."""
+        names = self.names()
+        for name in names:
+            self.open(name)
+        return names
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from finpulse.sources.sinks import ResultStore, export_csv
+from finpulse.sources.sinks import ResultStore, TableNotStoredError, export_csv
 from finpulse.sources.tables import MissingColumnsError, read_table
 
 
@@ -58,3 +58,27 @@ def test_another_application_opens_the_newest_version(spark, scratch_dir):
     )
     found = subprocess.run([sys.executable, "-c", code, scratch_dir], cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=120)
     assert "rows 4" in found.stdout, found.stderr
+
+
+def test_names_are_shared_dropped_and_stored_again(spark, scratch_dir):
+    store = lambda: ResultStore(spark, scratch_dir)
+    store().drop("t_shared")  # not there yet
+    store().save(spark.createDataFrame([(1, "2022-01"), (2, "2022-02")], "x int, month string"), "t_shared", ["month"])
+    later = spark.newSession()
+    assert sorted(map(tuple, later.table("t_shared").collect())) == [(1, "2022-01"), (2, "2022-02")]
+    store().drop("t_shared")
+    assert not later.catalog.tableExists("t_shared")
+    with pytest.raises(TableNotStoredError):
+        store().open("t_shared")
+    store().save(spark.createDataFrame([], "y date, x int"), "t_shared", ["x"])  # other columns, no rows
+    assert later.table("t_shared").dtypes == [("y", "date"), ("x", "int")] and later.table("t_shared").count() == 0
+    store().save(spark.range(1), "t_dropped")
+    store().drop("t_dropped")
+    assert store().names() == store().attach() == ["t_shared"]
+
+
+def test_half_written_versions_are_never_read(spark, scratch_dir):
+    """A run that stops while it writes leaves files, but no record of them."""
+    ResultStore(spark, scratch_dir).save(spark.range(3), "t_half")
+    spark.range(9).write.parquet(ResultStore(spark, scratch_dir).path("t_half"))
+    assert ResultStore(spark, scratch_dir).open("t_half").count() == spark.table("t_half").count() == 3
