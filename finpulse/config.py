@@ -127,3 +127,6 @@ class Periods:
 
 
 PERIODS = Periods()
+
+#: First and last day of the value window before the current one.
+PREVIOUS_WINDOW = (d("2021-07-01"), d("2022-04-30"))

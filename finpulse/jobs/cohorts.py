@@ -11,6 +11,7 @@ from finpulse.plans import balances as B
 from finpulse.plans import checks as Q
 from finpulse.plans import cohorts as K
 from finpulse.plans import ledger as LG
+from finpulse.sources.event_days import events_by_day
 from finpulse.sources.sinks import ResultStore
 from finpulse.sources.tables import Tables
 
@@ -157,8 +158,12 @@ def cohort_report_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _viewers(t: Tables) -> DataFrame:
+    return A.screen_viewers(events_by_day(t.spark, t.data_dir), PERIODS.active_start, PERIODS.active_end)
+
+
 def _active(t: Tables) -> DataFrame:
-    viewers = A.screen_viewers(t.app_events, PERIODS.active_start, PERIODS.active_end)
+    viewers = _viewers(t)
     transactors = A.transacting_users(t.ledger, PERIODS.active_start, PERIODS.active_end)
     return A.active_users(viewers, transactors)
 
@@ -181,7 +186,7 @@ def cohort_report_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct Home-screen viewers of the active window."""
-    return A.screen_viewers(Tables(spark, data_dir).app_events, PERIODS.active_start, PERIODS.active_end)
+    return _viewers(Tables(spark, data_dir))
 
 
 def transacting_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +202,7 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_users_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source-tagged active users, stored with a one-row distinct-user count table."""
     t = Tables(spark, data_dir)
-    viewers = A.screen_viewers(t.app_events, PERIODS.active_start, PERIODS.active_end)
+    viewers = _viewers(t)
     store = ResultStore(spark)
     # Read four times below (the union, and three times by the NOT IN), so it is worked out once.
     transactors = store.save(A.transacting_users(t.ledger, None, None), "transacting_users_ever")

@@ -168,9 +168,10 @@ def segment_card_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_card_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card withdrawals per segment and derived scope; the tagged detail is stored as a table."""
-    t = Tables(spark, data_dir)
-    segs = _segments(t)
-    tagged = ResultStore(spark).save(S.tag_by_segment(_classified(t), segs), "segment_tagged_detail")
+    t, store = Tables(spark, data_dir), ResultStore(spark)
+    # With an aggregate right below the join, Spark could not split a very active customer over tasks.
+    segs = store.save(_segments(t), "value_segments")
+    tagged = store.save(S.tag_by_segment(_classified(t), segs), "segment_tagged_detail")
     return _card_by_scope_from_tagged(tagged)
 
 

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpulse import config as C
-from finpulse.config import PERIODS
+from finpulse.config import PERIODS, PREVIOUS_WINDOW
+from finpulse.functions.columns import in_range
 from finpulse.plans import activity as A
 from finpulse.plans import cards as CP
 from finpulse.plans import ledger as LG
 from finpulse.plans import ltv as P
 from finpulse.plans import rewards as R
 from finpulse.plans import segments as S
-from finpulse.sources.sinks import ResultStore
+from finpulse.sources.event_days import events_by_day
+from finpulse.sources.sinks import ResultStore, TableNotStoredError
 from finpulse.sources.tables import Tables
 
 
@@ -116,7 +118,7 @@ def stored_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         "transacting_users_ever": A.transacting_users(t.ledger, None, None),
     })
     segments = inputs["value_segments"]
-    viewers = A.screen_viewers(t.app_events, PERIODS.active_start, PERIODS.active_end)
+    viewers = A.screen_viewers(events_by_day(spark, data_dir), PERIODS.active_start, PERIODS.active_end)
     tables = save_concurrently(store, {
         "ltv_window_table": window.select(*P.WINDOW_COLUMNS),
         "transaction_detail": LG.detail_from_grain(inputs["transaction_detail_grain"], LG.RAW_CARD_COLUMNS),
@@ -139,3 +141,37 @@ def stored_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, sizes)
+
+
+def stored_tables_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored value window and transaction detail on by a month under the same names.
+
+    Stores both for the previous window, drops them by name and stores them for the current one.
+    Returns per table the rows before, whether the name was open after the drop, and the rows that a
+    later session finds.
+    """
+    t = Tables(spark, data_dir)
+    first, last = PREVIOUS_WINDOW
+    # One version choice over the ledger serves both windows.
+    detail = ResultStore(spark).save(LG.transaction_detail(LG.eligible_rows(t.ledger), first, PERIODS.detail_end), "rolling_detail_all_months")
+    before = {
+        "rolling_ltv_window": P.ltv_window(t.ltv_monthly, first, last),
+        "rolling_transaction_detail": detail.where(in_range("txn_date", first, last)),
+    }
+    after = {
+        "rolling_ltv_window": P.ltv_window(t.ltv_monthly, PERIODS.value_first_month, PERIODS.value_last_month),
+        "rolling_transaction_detail": detail.where(in_range("txn_date", PERIODS.detail_start, PERIODS.detail_end)),
+    }
+    old = {name: df.count() for name, df in save_concurrently(ResultStore(spark), before).items()}
+    still_open = {}
+    for name in before:
+        ResultStore(spark).drop(name)
+        try:
+            ResultStore(spark).open(name)
+            still_open[name] = True
+        except TableNotStoredError:
+            still_open[name] = False
+    save_concurrently(ResultStore(spark), after)
+    later = ResultStore(spark.newSession())
+    rows = [(name, old[name], still_open[name], later.open(name).count()) for name in after]
+    return spark.createDataFrame(rows, "table_name string, rows_before long, open_after_drop boolean, rows_after long")

@@ -105,4 +105,5 @@ JOBS: dict[str, Job] = {
     "daily_float_base": customers.daily_float_base,
     "dormancy_risk": customers.dormancy_risk,
     "stored_tables_publish": refresh.stored_tables_publish,
+    "stored_tables_rollover": refresh.stored_tables_rollover,
 }

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finpulse.config import PERIODS
+from finpulse.sources.sinks import state_root
 from finpulse.sources.tables import table_path
-from finpulse.streaming.card_pnl import run_card_pnl_stream, state_root
+from finpulse.streaming.card_pnl import run_card_pnl_stream
 from finpulse.streaming.home_viewers import run_home_viewers_stream
 from finpulse.streaming.ledger_merge import run_ledger_merge
 

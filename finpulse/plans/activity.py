@@ -14,10 +14,13 @@ from finpulse.plans.ledger import eligible_rows
 
 
 def screen_events(app_events: DataFrame, screen: str = "Home") -> DataFrame:
-    """Events of one screen (exact name) with their UTC date and JSON user id."""
+    """Events of one screen (exact name) with their UTC date and JSON user id.
+
+    Events that are stored by day keep their ``event_date``, so a filter on it picks folders."""
+    date = F.col("event_date") if "event_date" in app_events.columns else epoch_ms_to_date("dt")
     return app_events.where(F.col("name") == screen).select(
         "message_id",
-        epoch_ms_to_date("dt").alias("event_date"),
+        date.alias("event_date"),
         json_text_field(F.col("context.traits"), "userId").alias("user_id"),
     )
 

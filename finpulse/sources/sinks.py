@@ -19,6 +19,7 @@ machine-local disk.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,12 @@ def checkpoint_root(spark: SparkSession, root: str | None = None) -> str:
     return found.rstrip("/")
 
 
+def state_root(spark: SparkSession, name: str, source: str, root: str | None = None) -> str:
+    """Stable state folder of one incremental job over one source."""
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark, root)}/{name}/{tag}"
+
+
 class ResultStore:
     """Stores, opens and drops named tables."""
 

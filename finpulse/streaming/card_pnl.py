@@ -16,7 +16,6 @@ handful of sums.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import sys
 from decimal import Decimal
@@ -31,7 +30,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from finpulse import config as C
 from finpulse.plans.cards import round_whole, with_pricing
 from finpulse.sources.schemas import LEDGER
-from finpulse.sources.sinks import checkpoint_root
+from finpulse.sources.sinks import state_root
 from finpulse.streaming.commits import CommittedTable
 from finpulse.streaming.files import MAX_BATCH_BYTES, table_stream
 
@@ -167,12 +166,6 @@ def monthly_result(totals: DataFrame) -> DataFrame:
     )
 
 
-def state_root(spark: SparkSession, name: str, source: str, root: str | None = None) -> str:
-    """Stable state folder of one streaming job over one source."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark, root)}/{name}/{tag}"
-
-
 def run_card_pnl_stream(spark: SparkSession, source: str, root: str | None = None,
                         max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Process all available files of the ledger at ``source`` (a file or a folder of parts)

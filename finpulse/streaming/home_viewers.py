@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from finpulse.functions.columns import in_range
 from finpulse.plans.activity import screen_events
 from finpulse.sources.schemas import APP_EVENTS
-from finpulse.streaming.card_pnl import state_root
+from finpulse.sources.sinks import state_root
 from finpulse.streaming.files import MAX_BATCH_BYTES, table_stream
 
 

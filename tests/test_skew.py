@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from finpulse.jobs import reference_sql
 from finpulse.operators.versioning import latest_eligible_version, latest_version, newest_row_per_key
 from finpulse.plans import cards, cohorts
-from finpulse.plans.ledger import with_user_and_date
+from finpulse.plans.ledger import transaction_detail_classified, with_user_and_date
+from finpulse.plans.segments import tag_by_segment, value_segments
 from finpulse.sources.schemas import LEDGER
+from finpulse.sources.sinks import ResultStore
 from helpers import assert_same_rows, duck_rows, norm, spark_rows
 
 SKEWED_RUN = {
@@ -227,3 +229,19 @@ def test_exact_quartiles_with_a_hot_value(spark, accuracy):
     assert row.n == len(everything) and abs(row.p50 - np.percentile(everything, 50)) < 1e-9
     (empty,) = describe_numeric(df.where("false"), "v", accuracy=accuracy).collect()
     assert empty.n == 0 and empty.p50 is None
+
+
+def test_segment_join_splits_a_hot_customer(spark, rows, scratch_dir):
+    """Every transaction is one row of the detail, a third of them of one customer."""
+    detail = frame(spark, [{**r, "reconciliation_id": f"t{i}", "updated_at": T0, "transaction_channel": "UPI"} for i, r in enumerate(rows)])
+    detail = transaction_detail_classified(with_user_and_date(detail), dt.date(2022, 1, 1), dt.date(2022, 12, 31))
+    clv = spark.createDataFrame([(HOT_CUSTOMER, 500.0), *((f"cust-{i}", 99.0 + i) for i in range(100))], "user_id string, clv double")
+    with settings(spark, SKEWED_RUN):
+        segments = ResultStore(spark, scratch_dir).save(value_segments(clv), "segments")
+        tagged = tag_by_segment(detail, segments)
+        got = Counter(r.user_id for r in tagged.collect())
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+    each = Counter(r["customer_id"] for r in rows)
+    assert got[HOT_CUSTOMER] == each[HOT_CUSTOMER] > len(rows) / 3
+    assert got["cust-1"] == 2 * each["cust-1"] and got["cust-5"] == each["cust-5"]  # on the threshold: in both segments
+    assert "SortMergeJoin(skew=true)" in plan
