@@ -1,188 +1,100 @@
-"""Streaming monthly card profit and loss over arriving ledger versions.
-
-Ledger version rows arrive as a stream in any order. Each transaction's
-current version is kept in streaming state (``applyInPandasWithState`` keyed
-by ``reconciliation_id``): when a newer version arrives, the older version's
-contribution to its month is retracted and the new one added; a version tied
-with the stored one adds beside it; an older one changes nothing. The emitted
-retract/add deltas are folded per micro-batch into a small monthly totals
-table with an idempotent commit log, so a restarted query neither loses nor
-double-counts a batch. The monthly result is read from that table.
-
-Pricing (classification and rate card) runs in the JVM before the state
-operator; the per-key Python step only compares version keys and adds up a
-handful of sums.
+"""Monthly card profit and loss kept current over arriving ledger versions.
+
+Ledger version rows arrive as a stream of files in any order. Each transaction's newest
+version is kept as a few sums (rows, revenue, expense and profit per month), in buckets of
+transaction ids. A batch is reduced to the same sums and merged into the buckets that it
+touches: a newer version takes the place of the stored one, a tied one adds to it, an
+older one changes nothing. Each bucket's monthly totals are then worked out anew from its sums,
+so nothing has to be retracted, and the monthly result is the sum of all buckets' totals.
+
+Both tables log what they have taken in, so a restarted run neither loses nor double-counts a batch.
+All steps are built-in functions.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from finpulse import config as C
+from finpulse.operators.versioning import latest_version
 from finpulse.plans.cards import round_whole, with_pricing
+from finpulse.plans.ledger import KEY, VERSION
 from finpulse.sources.schemas import LEDGER
 from finpulse.sources.sinks import state_root
-from finpulse.streaming.commits import CommittedTable
+from finpulse.streaming.commits import BUCKET, BucketedTable
 from finpulse.streaming.files import MAX_BATCH_BYTES, table_stream
+from finpulse.streaming.ledger_merge import touched_buckets
 
-# The state step runs in Python workers; ship this module's code with it so
-# workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TOTALS_SCHEMA = StructType(
-    [
-        StructField("month_date", DateType()),
-        StructField("n_rows", LongType()),
-        StructField("revenue", DecimalType(38, 6)),
-        StructField("revenue_n", LongType()),
-        StructField("expense", DecimalType(38, 6)),
-        StructField("expense_n", LongType()),
-        StructField("gross_profit", DecimalType(38, 6)),
-        StructField("gross_profit_n", LongType()),
-    ]
-)
-# The state step emits the month as ISO text; the fold turns it back into a date.
-DELTA_SCHEMA = StructType([StructField("month_key", StringType()), *TOTALS_SCHEMA.fields[1:]])
-STATE_SCHEMA = StructType([StructField("version", StringType()), StructField("contributions", StringType())])
 MEASURES = ("revenue", "expense", "gross_profit")
-INPUT_COLUMNS = ("version", "month_key", "is_priced", *MEASURES)
-
+#: Sums of a month: priced rows, and of each measure the sum and the number of values.
+SUM_TYPES = {"n_rows": LongType()} | {name: kind for m in MEASURES for name, kind in ((m, DecimalType(38, 6)), (f"{m}_n", LongType()))}
+MONTHS = StructType([StructField("month_date", DateType()), *[StructField(*column) for column in SUM_TYPES.items()]])
+VERSIONS = StructType([StructField(KEY, StringType()), StructField(VERSION, TimestampNTZType()), *MONTHS])
 
-def _contributions(rows, out: dict | None = None) -> dict:
-    """Per-month ``[n_rows, revenue, revenue_n, expense, expense_n, gross_profit, gross_profit_n]``
-    of the priced rows among ``rows`` (tuples in ``INPUT_COLUMNS`` order), added into ``out``."""
-    out = {} if out is None else out
-    for _, month, is_priced, *values in rows:
-        if not is_priced:
-            continue
-        acc = out.get(month)
-        if acc is None:
-            acc = out[month] = [0, Decimal(0), 0, Decimal(0), 0, Decimal(0), 0]
-        acc[0] += 1
-        for i, v in enumerate(values):
-            if v is not None and v == v:
-                acc[1 + 2 * i] += Decimal(v)
-                acc[2 + 2 * i] += 1
-    return out
 
+def added_up(sums: DataFrame, by: list[str]) -> DataFrame:
+    return sums.groupBy(*by).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in SUM_TYPES.items()])
 
-def _encode(contrib: dict) -> str:
-    return json.dumps([[k, [str(v) for v in acc]] for k, acc in contrib.items()])
 
+def version_sums(rows: DataFrame, rate_card: C.RateCard = C.RateCard()) -> DataFrame:
+    """Ledger rows reduced to the sums of each version and month. Rows without a price count for
+    nothing, but keep their version known, with a null month."""
+    priced = with_pricing(rows.where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull()), rate_card, keep=[VERSION])
+    one = F.col("is_priced")
+    values = [c for m in MEASURES for c in (F.col(m).cast("decimal(38,6)").alias(m), F.col(m).isNotNull().cast("bigint").alias(f"{m}_n"))]
+    return added_up(priced.select(KEY, VERSION, F.when(one, F.col("month_date")).alias("month_date"), one.cast("bigint").alias("n_rows"), *values),
+                    [KEY, VERSION, "month_date"])
 
-def _decode(text: str) -> dict:
-    return {k: [Decimal(v) if i % 2 else int(v) for i, v in enumerate(acc)] for k, acc in json.loads(text)}
 
+def merged_sums(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The sums of each transaction's newest version, stored or arrived."""
+    return added_up(latest_version(stored.unionByName(arrived), KEY, VERSION), [KEY, VERSION, "month_date", BUCKET])
 
-def _rows(contrib: dict, sign: int) -> list[tuple]:
-    return [(k, *(sign * v for v in acc)) for k, acc in contrib.items()]
 
-
-def keep_current_version(key, batches, state):
-    """State step per transaction: emit retract/add deltas when its current version changes.
-
-    The arriving rows are folded chunk by chunk into the newest version seen
-    and its per-month sums, so a transaction with very many arriving rows
-    never sits whole in the worker's memory. Works on plain lists; pandas is
-    touched only to read the arriving columns and to build the (rare) output
-    frame, which keeps the per-key cost low.
-    """
-    newest = None
-    arrived: dict = {}
-    for pdf in batches:
-        chunk = list(zip(*(pdf[c].tolist() for c in INPUT_COLUMNS)))
-        if not chunk:
-            continue
-        top = max(r[0] for r in chunk)
-        if newest is None or top > newest:
-            newest, arrived = top, {}
-        if top == newest:
-            _contributions((r for r in chunk if r[0] == newest), arrived)
-    if newest is None:
-        return
-    old_version, old = (state.get[0], _decode(state.get[1])) if state.exists else (None, {})
-    if old_version is not None and newest < old_version:
-        return
-    if old_version is None or newest > old_version:
-        deltas = _rows(old, -1) + _rows(arrived, 1)
-        state.update((newest, _encode(arrived)))
-    else:
-        deltas = _rows(arrived, 1)
-        merged = dict(old)
-        for k, acc in arrived.items():
-            base = merged.get(k)
-            merged[k] = acc if base is None else [a + b for a, b in zip(base, acc)]
-        state.update((old_version, _encode(merged)))
-    if deltas:
-        yield pd.DataFrame.from_records(deltas, columns=DELTA_SCHEMA.fieldNames())
-
-
-def monthly_deltas(stream: DataFrame, rate_card: C.RateCard = C.RateCard()) -> DataFrame:
-    """Retract/add deltas per month from a stream of ledger version rows."""
-    rows = stream.where(F.col("reconciliation_id").isNotNull() & F.col("updated_at").isNotNull())
-    # The text form of a zone-less timestamp sorts like the timestamp itself.
-    priced = with_pricing(rows.withColumn("version", F.col("updated_at").cast("string")), rate_card, keep=["version"])
-    return (
-        priced.withColumn("month_key", F.col("month_date").cast("string"))
-        .select("reconciliation_id", *INPUT_COLUMNS)
-        .groupBy("reconciliation_id")
-        .applyInPandasWithState(keep_current_version, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                GroupStateTimeout.NoTimeout)
-    )
-
-
-def _fold(totals: CommittedTable):
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        last = totals.last_batch()
-        if last is not None and batch_id <= last:
-            return
-        sums = [F.sum(c).alias(c) for c in TOTALS_SCHEMA.fieldNames() if c != "month_date"]
-        arrived = batch.select(F.col("month_key").cast("date").alias("month_date"), *DELTA_SCHEMA.fieldNames()[1:])
-        merged = totals.read().unionByName(arrived).groupBy("month_date").agg(*sums)
-        totals.commit(merged, batch_id)
-
-    return fold
-
-
-def monthly_result(totals: DataFrame) -> DataFrame:
-    """Rounded monthly revenue, gross profit and expense from the totals table."""
+def monthly_result(months: DataFrame) -> DataFrame:
+    """Rounded monthly revenue, gross profit and expense from the buckets' totals."""
 
     def measure(m: str):
         return round_whole(F.when(F.col(m + "_n") > 0, F.col(m))).alias(m)
 
     return (
-        totals.where(F.col("n_rows") > 0)
+        added_up(months, ["month_date"])
+        .where(F.col("n_rows") > 0)
         .select("month_date", measure("revenue"), measure("gross_profit"), measure("expense"))
         .orderBy(F.col("month_date").desc_nulls_last())
     )
 
 
 def run_card_pnl_stream(spark: SparkSession, source: str, root: str | None = None,
-                        max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+                        max_batch_bytes: int = MAX_BATCH_BYTES, buckets: int | None = None) -> DataFrame:
     """Process all available files of the ledger at ``source`` (a file or a folder of parts)
     and return the monthly result.
 
-    Re-running resumes from the checkpoint: files already processed are not
-    read again, and folded batches are not applied twice.
+    Re-running resumes from the checkpoint: files already processed are not read again, and
+    batches are not applied twice. New tables get ``buckets`` buckets, by default as many as the
+    session has shuffle partitions.
     """
     base = state_root(spark, "card_pnl_stream", source, root)
-    totals = CommittedTable(spark, f"{base}/totals", TOTALS_SCHEMA)
-    stream = table_stream(spark, source, LEDGER, max_batch_bytes)
+    versions = BucketedTable(spark, f"{base}/versions", VERSIONS, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    months = BucketedTable(spark, f"{base}/months", MONTHS, versions.buckets)
+
+    def merge(arrivals: DataFrame, number: int) -> None:
+        if versions.last_batch() < number:
+            touched = touched_buckets(versions, arrivals)
+            arrived = version_sums(arrivals).withColumn(BUCKET, versions.bucket(KEY))
+            versions.replace(merged_sums(versions.read(touched), arrived), touched, number)
+        if months.last_batch() < number:  # also after a stop between the two
+            touched = versions.changed_by(number)
+            months.replace(added_up(versions.read(touched), [BUCKET, "month_date"]), touched, number)
+
     query = (
-        monthly_deltas(stream)
-        .writeStream.foreachBatch(_fold(totals))
+        table_stream(spark, source, LEDGER, max_batch_bytes)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return monthly_result(totals.read())
+    return monthly_result(months.read())

@@ -236,7 +236,8 @@ def test_segment_join_splits_a_hot_customer(spark, rows, scratch_dir):
     detail = frame(spark, [{**r, "reconciliation_id": f"t{i}", "updated_at": T0, "transaction_channel": "UPI"} for i, r in enumerate(rows)])
     detail = transaction_detail_classified(with_user_and_date(detail), dt.date(2022, 1, 1), dt.date(2022, 12, 31))
     clv = spark.createDataFrame([(HOT_CUSTOMER, 500.0), *((f"cust-{i}", 99.0 + i) for i in range(100))], "user_id string, clv double")
-    with settings(spark, SKEWED_RUN):
+    # A partition is split between map tasks, which these few rows would share otherwise.
+    with settings(spark, {**SKEWED_RUN, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         segments = ResultStore(spark, scratch_dir).save(value_segments(clv), "segments")
         tagged = tag_by_segment(detail, segments)
         got = Counter(r.user_id for r in tagged.collect())

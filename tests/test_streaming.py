@@ -4,7 +4,9 @@ across restarts, must end in the same state as the batch reports."""
 import glob
 import shutil
 import tempfile
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from finpulse.config import PERIODS
@@ -98,58 +100,81 @@ def test_stream_jobs_read_tables_stored_as_folders(spark):
             assert_same_rows(spark_rows(job(spark, source)), expected)
 
 
-class _State:
-    """Stand-in for the streaming group state: holds one (version, contributions) tuple."""
+def test_only_the_newest_version_of_a_transaction_counts(spark):
+    """Made-up ATM and shop withdrawals: an older version, a tied one and newer ones arrive one after another."""
+    import datetime as dt
 
-    def __init__(self, value=None):
-        self.value = value
+    from finpulse.plans.cards import with_pricing
+    from finpulse.sources.schemas import LEDGER
+    from finpulse.streaming import card_pnl
 
-    @property
-    def exists(self):
-        return self.value is not None
+    card = {"reconciliation_id": "t", "customer_id": "c", "transaction_type": "WITHDRAWAL", "transaction_channel": "DEBIT_CARD",
+            "reconciliation_status": "RECONCILIATION_SUCCESSFUL", "cbs_log_payee_particulars": "POS/shop", "debit_card_txn_type": "POS"}
 
-    @property
-    def get(self):
-        return self.value
+    def rows(*versions):
+        made = [{**card, "updated_at": dt.datetime(2022, 5, day), "cbs_transaction_datetime": dt.datetime(2022, month, 1),
+                 "transaction_amount": amount and Decimal(amount), **more} for day, month, amount, more in versions]
+        return spark.createDataFrame([tuple(r.get(c) for c in LEDGER.fieldNames()) for r in made], LEDGER)
 
-    def update(self, value):
-        self.value = value
+    everything, state = None, spark.createDataFrame([], card_pnl.VERSIONS).withColumn("bucket", F.lit(0))
+    for arriving in (
+        rows((2, 1, 1000, {}), (1, 1, 9000, {}), (2, 1, 500, {})),
+        rows((1, 3, 7000, {})),  # older: changes nothing
+        rows((2, 2, 300, {}), (2, 2, 100, {"transaction_type": "DEPOSIT"})),  # tied: adds, where it is priced
+        rows((3, 4, 2000, {"transaction_type": "DEPOSIT"})),  # newer and without a price: takes all away
+        rows((4, 4, 2000, {}), (4, 4, None, {})),
+    ):
+        everything = arriving if everything is None else everything.unionByName(arriving)
+        state = card_pnl.merged_sums(state, card_pnl.version_sums(arriving).withColumn("bucket", F.lit(0)))
+        state = spark.createDataFrame(state.collect(), state.schema)
+        current = with_pricing(current_versions(everything)).where("is_priced")
+        want = current.groupBy("month_date").agg(F.count("*"), *[F.sum(m) for m in card_pnl.MEASURES])
+        got = state.where("n_rows > 0").select("month_date", "n_rows", *card_pnl.MEASURES)
+        assert_same_rows(spark_rows(got), spark_rows(want))
+    assert state.where("n_rows > 0").count() == 1
 
 
-def _chunk(rows):
-    import pandas as pd
+def test_streamed_merges_run_without_python(spark):
+    from finpulse.streaming import card_pnl
 
-    from finpulse.streaming.card_pnl import INPUT_COLUMNS
+    sums = card_pnl.version_sums(Tables(spark, data()).ledger).withColumn("bucket", F.lit(0))
+    plan = card_pnl.merged_sums(sums, sums)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
 
-    return pd.DataFrame.from_records(rows, columns=list(INPUT_COLUMNS))
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
+    scratch = tempfile.mkdtemp(prefix="finpulse-merge-")
+    led = Tables(spark, data()).ledger
+    late = led.where("reconciliation_id is not null and updated_at is not null").orderBy("reconciliation_id").limit(1)
+    table = f"{scratch}/ledger.parquet"
+    led.write.parquet(table)
+    run_ledger_merge(spark, table, f"{scratch}/t", buckets=20)
+    late.withColumn("updated_at", F.lit("2030-01-01").cast("timestamp_ntz")).write.mode("append").parquet(table)
+    got = run_ledger_merge(spark, table, f"{scratch}/t", buckets=7)  # the number of buckets stays
+    assert_same_rows(spark_rows(got), spark_rows(current_versions(spark.read.parquet(table))))
+    first, second = sorted(glob.glob(f"{scratch}/t/current/rows/run=*"))
+    assert len(glob.glob(f"{first}/bucket=*")) == 20 and len(glob.glob(f"{second}/bucket=*")) == 1
 
-def _deltas(out):
-    return sorted((r[0], r[1], float(r[2])) for frame in out for r in frame.itertuples(index=False))
-
-
-def test_state_step_folds_chunks_and_keeps_only_the_newest_version():
-    from finpulse.streaming.card_pnl import keep_current_version
-
-    # Made-up arriving rows: (version, month, is_priced, revenue, expense, gross_profit).
-    first = [("2022-01-01 10:00:00", "2022-01-01", True, 1.0, 0.5, 0.5)] * 3
-    newer = [("2022-01-02 10:00:00", "2022-01-01", True, 2.0, 1.0, 1.0),
-             ("2022-01-01 10:00:00", "2022-01-01", True, 9.0, 9.0, 0.0)]
-    tied = [("2022-01-02 10:00:00", "2022-02-01", True, 4.0, 1.0, 3.0),
-            ("2022-01-02 10:00:00", "2022-02-01", False, 7.0, 7.0, 0.0)]
-    state = _State()
-    out = list(keep_current_version(("t",), iter([_chunk(first), _chunk(newer), _chunk(tied)]), state))
-    # Only rows at the newest version count, across chunks; unpriced rows add nothing.
-    assert _deltas(out) == [("2022-01-01", 1, 2.0), ("2022-02-01", 1, 4.0)]
-    assert state.get[0] == "2022-01-02 10:00:00"
 
-    # An older version arriving later changes nothing.
-    assert list(keep_current_version(("t",), iter([_chunk(first)]), state)) == []
+def test_monthly_totals_catch_up_after_a_stop_between_both_tables(spark, monkeypatch):
+    from finpulse.streaming.commits import BucketedTable
 
-    # A newer version retracts every stored month and adds its own.
-    newest = [("2022-01-03 10:00:00", "2022-03-01", True, 5.0, 2.0, 3.0)]
-    out = list(keep_current_version(("t",), iter([_chunk(newest)]), state))
-    assert _deltas(out) == [("2022-01-01", -1, -2.0), ("2022-02-01", -1, -4.0), ("2022-03-01", 1, 5.0)]
+    scratch = tempfile.mkdtemp(prefix="finpulse-stop-")
+    led = Tables(spark, data()).ledger
+    led.repartition(2).write.parquet(f"{scratch}/ledger.parquet")
+    replace = BucketedTable.replace
+
+    def stopped(self, rows, buckets, batch):
+        if "/months/" in self.rows:
+            raise RuntimeError("stopped for the test")
+        replace(self, rows, buckets, batch)
+
+    run = lambda: run_card_pnl_stream(spark, f"{scratch}/ledger.parquet", root=f"{scratch}/state")
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketedTable, "replace", stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+    assert_same_rows(spark_rows(run()), spark_rows(card_monthly_pnl(priced_card_withdrawals(current_versions(led)))))
 
 
 RESUME_PROBE = """
