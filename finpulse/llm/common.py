@@ -61,6 +61,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str =
     return rows.withColumn("key_mark", mark).join(groups.withColumn("key_mark", mark), [*keys, "key_mark"], how).drop("key_mark")
 
 
+def one_of_each_row(docs: DataFrame) -> DataFrame:
+    """One row for each id and text; a null text equals the empty one."""
+    plain = "text_without_null"
+    while plain in docs.columns:
+        plain += "_"
+    return docs.withColumn(plain, whole_text()).dropDuplicates(["doc_id", plain]).drop(plain)
+
+
 def crc_slice(id_column: str, parts: int) -> Column:
     """Stable slice number of a row: crc32 of the id's decimal text modulo ``parts``."""
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % parts

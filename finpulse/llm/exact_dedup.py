@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpulse.llm.common import join_groups, read_documents, stored, whole_text
+from finpulse.llm.common import join_groups, one_of_each_row, read_documents, stored, whole_text
 
 BLOCK_BYTES = 8192
 ROW = ["doc_id", "text_sha256", "n_blocks"]
@@ -90,7 +90,7 @@ def one_of_each_text(docs: DataFrame) -> DataFrame:
     kept = stored(text_groups(docs).where("kept"), "kept-texts").alias("k")
     same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.sha2(F.coalesce("d.text", F.lit("")).cast("binary"), 256) == F.col("k.text_sha256"))
     rows = docs.alias("d").join(kept, same, "left_semi")
-    return rows if kept.where("copies > 1").isEmpty() else rows.dropDuplicates(["doc_id", "text"])
+    return rows if kept.where("copies > 1").isEmpty() else one_of_each_row(rows)
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

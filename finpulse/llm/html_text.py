@@ -100,6 +100,13 @@ class TreeBuilder(HTMLParser):
         if tag not in VOID:
             self.up_to({tag}, set() if tag not in INLINE and tag != "p" else {"td", "th", "li", "article", "table"})
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Unknown declarations such as ``<![foo]>`` are comments up to the next ``>``, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_data(self, text: str) -> None:
         self.open[-1].children.append(text)
 

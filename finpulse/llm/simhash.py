@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpulse.llm.common import join_groups, read_documents, shuffle_partitions, stored, texts_of, whole_text
+from finpulse.llm.common import join_groups, one_of_each_row, read_documents, shuffle_partitions, stored, texts_of, whole_text
 from finpulse.llm.components import component_roots
 
 SHINGLE_WORDS = 4
@@ -204,25 +204,39 @@ def near_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id: the smallest doc_id that can be
-    reached over links, the document's own included."""
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+def near_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """Per fingerprint its group's root, a fingerprint, and component_id, the group's smallest doc_id."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct-fingerprints")
     roots = component_roots(near_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
     rooted = join_groups(distinct, roots, ["fingerprint"]).select(
         "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     components = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = join_groups(rooted, components, ["root"]).select("fingerprint", "component_id")
+    return join_groups(rooted, components, ["root"]).select("fingerprint", "root", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """doc_id, fingerprint (16 hex digits) and component_id: the smallest doc_id that can be
+    reached over links, the document's own included."""
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return join_groups(prints, named, ["fingerprint"]).select("doc_id", digits.alias("fingerprint"), "component_id")
+    return join_groups(prints, near_groups(prints, distance), ["fingerprint"]).select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have the smallest id of their group of near copies."""
-    found = near_duplicates(docs, shingle_words, distance)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("k")
-    return docs.alias("d").join(kept, F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
+    """One row of ``docs``, unchanged, for each group of near copies: that of the smallest id.
+
+    Ids may repeat or be null; of rows with the same id, the text's digest decides, and a null id
+    stays only where the whole group has none."""
+    digest = lambda text: F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+    rows = docs.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", digest(F.col("text")).alias("digest")).alias("doc_id"), "text")
+    prints = stored(fingerprints(rows, shingle_words), "row-fingerprints")
+    groups = near_groups(prints.select("doc_id.doc_id", "fingerprint"), distance).select("fingerprint", "root")
+    copies = prints.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct("doc_id", "copies")).alias("first")
+    kept = stored(join_groups(copies, groups, ["fingerprint"]).groupBy("root").agg(first).select("first.doc_id.*", "first.copies"), "kept-rows").alias("k")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (digest(F.col("d.text")) == F.col("k.digest"))
+    found = docs.alias("d").join(kept, same, "left_semi")
+    return found if kept.where("copies > 1").isEmpty() else one_of_each_row(found)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,18 @@ def test_near_copies_of_one_group_leave_one(spark):
     assert kept == {1, 7, 8}
 
 
+def test_stages_leave_one_row_of_each_group(spark):
+    """Repeated and missing ids; null beside empty texts. All rows are made up."""
+    rng = random.Random(4)
+    one, two, three = (" ".join(rng.choices("abcdefghijklmnop", k=3000)) for _ in range(3))
+    near = [(5, one), (5, one + " z"), (5, two), (3, two + " z"), (None, three), (None, three + " z"), (None, three), (6, None), (6, "")]
+    left = [(r.doc_id, (r.text or "")[:40]) for r in simhash.one_of_each_group(frame(spark, near)).collect()]
+    assert sorted(left, key=str) == sorted([(5, one[:40]), (3, two[:40]), (None, three[:40]), (6, "")], key=str)
+    equal = [(4, None), (4, ""), (5, "x"), (5, "x"), (None, "y"), (None, "y")]
+    left = [(r.doc_id, r.text or "") for r in exact_dedup.one_of_each_text(frame(spark, equal)).collect()]
+    assert sorted(left, key=str) == [(4, ""), (5, "x"), (None, "y")]
+
+
 def kept_words(rows, window):
     seen, out = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):

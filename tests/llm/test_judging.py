@@ -133,6 +133,8 @@ def test_page_text_of_a_rare_kind_of_page(spark):
     ("<main><ul><li>a<li>b</ul><div class='ad-box'>buy</div></main><p>outside", "a\n\nb"),
     ("<p>&lt;tag&gt; &copy; é", "<tag> © é"),
     ("plain", "plain"),
+    ("<p>a<![foo]>b</p><![ endif]><p>c", "ab\n\nc"),
+    ("<p>a</p><![foo", "a"),
 ])
 def test_page_structure(html, text):
     assert html_text.main_text(html) == text
