@@ -103,9 +103,10 @@ class TreeBuilder(HTMLParser):
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Unknown declarations such as ``<![foo]>`` are comments up to the next ``>``, as in browsers."""
         try:
-            return super().parse_marked_section(i, report)
+            end = super().parse_marked_section(i, report)
         except AssertionError:
-            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+            end = -1
+        return end if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def handle_data(self, text: str) -> None:
         self.open[-1].children.append(text)
