@@ -128,6 +128,55 @@ def test_page_text_of_a_rare_kind_of_page(spark):
     assert found == {i: f"Text {i}" if i % 10 else f"Answer {i}" for i in range(200)}
 
 
+def page_texts_of(spark, pages):
+    rows = [(i, f"http://a.x/{i}", html) for i, html in enumerate(pages)]
+    return [r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_constant_text_beside_varying_text(spark):
+    page = lambda i: (f"<div>Site name</div><div>{'<p>Text %d' % i * (1 + i % 4)}<p>Write to us</div>"
+                      f"<table><tr><td>Start<td>Story {i}</table>" + ("<div><![foo]></div>" if i == 7 else ""))
+    assert page_texts_of(spark, map(page, range(40))) == ["\n\n".join([f"Text {i}"] * (1 + i % 4) + [f"Story {i}"]) for i in range(40)]
+
+
+def test_constant_text_in_marked_articles(spark):
+    page = lambda i: f"<article><p>Text {i}<p>Read on in our app</article>"
+    assert page_texts_of(spark, map(page, range(20))) == [f"Text {i}" for i in range(20)]
+    assert page_texts_of(spark, map(page, range(5))) == [f"Text {i}\n\nRead on in our app" for i in range(5)]
+    assert page_texts_of(spark, [page(1)] * 20) == ["Text 1\n\nRead on in our app"] * 20
+    assert page_texts_of(spark, []) == []
+
+
+def test_deep_and_wide_pages(spark):
+    deep = "".join(f"<div>{i}" for i in range(3000))
+    wide = lambda k: "".join(f"<p>{k} {i}</p><ul><li>{i}</ul>" if i % (k + 2) else f"<pre>{k} {i}</pre>" for i in range(1500))
+    found = page_texts_of(spark, [deep, *map(wide, range(3)), "<p>x"])
+    assert found[0] == "\n\n".join(map(str, range(3000))) and found[4] == "x"
+    assert all(text.startswith(f"{k} 0\n\n{k} 1\n\n") for k, text in enumerate(found[1:4]))
+
+
+def test_tree_matching_finds_most_nodes():
+    rng = random.Random(8)
+
+    def tree(depth=0):
+        out = [(depth, rng.randint(1, 2))]
+        for _ in range(rng.randint(0, 3) if depth < 3 else 0):
+            out += tree(depth + 1)
+        return out
+
+    def most(a, b):  # plain recursion over all alignments
+        if a.label != b.label:
+            return 0
+        def rest(x, y):
+            return max(rest(x[1:], y), rest(x, y[1:]), rest(x[1:], y[1:]) + most(x[0], y[0])) if x and y else 0
+        return 1 + rest(a.inner, b.inner)
+
+    matcher = html_text.Matcher()
+    for _ in range(200):
+        a, b = (html_text.Tree.build(*zip(*tree()), []) for _ in range(2))
+        assert matcher.score(a, b) == most(a, b)
+
+
 @pytest.mark.parametrize("html, text", [
     ("<header>H</header><article><header><h1>T</h1></header><p>One <b>bold</b><p>Two<aside>x</aside><form>y</form></article><footer>f", "T\n\nOne bold\n\nTwo"),
     ("<main><ul><li>a<li>b</ul><div class='ad-box'>buy</div></main><p>outside", "a\n\nb"),
