@@ -42,7 +42,7 @@ LEAST_SHARE = 0.9
 #: Pages from which on a kind has a template of its own.
 LEAST_OF_KIND = 10
 #: Pages that one task aligns before the next may take over.
-BLOCK_PAGES = 2_000
+BLOCK_PAGES = 200
 #: Levels of a page's tree; what lies deeper counts as lying side by side on the last one.
 LEVELS = 100
 #: Longer lists of children, as the product of both lengths, are aligned part by part.
