@@ -1,7 +1,7 @@
 """Quality rules for web text: clean line by line first, then judge the document.
 
-Each line is checked for a finished ending, for being navigation (menu items
-behind separators) and for boilerplate. Lines that fail are removed. A document
+Each line is checked for running text (a finished sentence, or enough words of one that goes on in the next
+line), for being navigation (menu items behind separators) and for boilerplate. Lines that fail are removed. A document
 that loses more than ``MOST_LOST`` of its text in this way, boilerplate included, is rejected, as are
 those with few words or with much repetition. Only built-in Spark functions are used.
 
@@ -27,8 +27,17 @@ WINDOW_WORDS = 5
 MOST_LOST = 0.5
 SYMBOLS = "#*$%&|<>"
 
-#: The end of a sentence: an end mark and perhaps closing quotes, before a gap or the line's end.
-FINISHED = r"""[.!?:;…。！？]["'”’»)\]]*([\x20\x09-\x0D]|$)"""
+#: The end of a sentence: an end mark and perhaps closing quotes, before a gap or the line's end. After the marks of
+#: Chinese and Japanese there is no gap. The others are Latin, Arabic and Urdu, Indic, Armenian, Ethiopic, Burmese, Khmer and Tibetan.
+FINISHED = r"""[。！？｡]|[.!?:;…؟۔।॥։።။។།]["'”’»)\]]*([\x20\x09-\x0D]|$)"""
+#: Least words of a line that ends within a sentence, as text with fixed line lengths has them. Menus
+#: without separators are told apart by their capitals, which at most this share of the words may have.
+WRAPPED_WORDS = 6
+MOST_CAPITALS = 0.5
+CAPITALISED = r"^\P{L}*\p{Lu}"
+#: Least letters of such a line in scripts without capitals, some of which have no gaps between words.
+WRAPPED_LETTERS = 30
+CASELESS = r"\p{Lo}"
 #: Most symbols in a line of running text, as a share of its characters.
 MOST_SYMBOLS = 0.1
 #: Separators between menu items.
@@ -92,9 +101,18 @@ def count_of(marks: str, text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{marks}]++", ""))
 
 
+def wrapped(line: Column) -> Column:
+    """Whether a line is part of a sentence that goes on in the next."""
+    def by_word(words: Column) -> Column:
+        capitals = F.size(F.filter(words, lambda word: word.rlike(CAPITALISED)))
+        return (F.size(words) >= WRAPPED_WORDS) & (capitals <= MOST_CAPITALS * F.size(words))
+
+    return F.when(line.rlike(CASELESS), F.regexp_count(line, F.lit(CASELESS)) >= WRAPPED_LETTERS).otherwise(once(words_of(line), by_word))
+
+
 def running_text(line: Column) -> Column:
-    """Whether a line has a finished sentence, few symbols and no row of menu items."""
-    return line.rlike(FINISHED) & (count_of(SEPARATORS, line) < 2) & (count_of(SYMBOLS, line) <= MOST_SYMBOLS * F.length(line))
+    """Whether a line has a finished sentence or a good part of one, few symbols and no row of menu items."""
+    return F.when(line.rlike(FINISHED), True).otherwise(wrapped(line)) & (count_of(SEPARATORS, line) < 2) & (count_of(SYMBOLS, line) <= MOST_SYMBOLS * F.length(line))
 
 
 def fails(line: Column) -> Column:

@@ -6,8 +6,8 @@ which the rest is judged:
 
 * Paths are cut into segments, and segments that vary (numbers, long codes, names that are
   rare under their parent) become wildcards, level by level.
-* Branches of the same parent whose labels are alike, as a smoothed share of blocked urls,
-  are merged into one template.
+* Branches of the same parent are merged into one template unless a chi-square test tells their
+  shares of blocked urls apart.
 * A template is rejected when its smoothed share of blocked urls is high. Templates with
   few labels or none stay near one half and are allowed.
 
@@ -32,14 +32,14 @@ from finpulse.sources.tables import table_path
 
 #: (verdict, host and path) of the fixed rules.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Levels of the path tree; deeper segments are one wildcard.
-LEVELS = 3
 #: A name is a branch of its own from this many urls and this share of its parent's on.
 LEAST_URLS = 5
 LEAST_SHARE = 0.01
 #: Labelled urls, half of them blocked, that are added to each template's own to smooth its share.
 PRIOR_URLS = 5
 MOST_BLOCKED = 0.8
+#: Chi-square (one degree of freedom) that two branches of the same kind exceed once in 20 times.
+LEAST_CHI_SQUARE = 3.84
 #: Segments that are ids whatever their number: with digits, or long codes.
 IDENTIFIER = r"[0-9]|^[0-9a-fA-F-]{16,}$|^.{40,}$"
 
@@ -54,33 +54,63 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*tests, F.lit(None).cast("string"))
 
 
+def merged_branches(branches: DataFrame) -> DataFrame:
+    """host, template, segment and group, a number that like branches of a parent share.
+
+    ``branches`` has those of the common names, so a parent has at most 1 / ``LEAST_SHARE``. In the order of their
+    shares of blocked urls, each joins the group before it unless the test tells them apart. Branches without labels
+    are a group of their own, as nothing speaks for their being like others.
+    """
+    def smoothed(blocked: Column, labelled: Column) -> tuple[Column, Column]:
+        return blocked + PRIOR_URLS / 2, labelled + PRIOR_URLS
+
+    def chi_square(a: Column, b: Column) -> Column:
+        (x, n), (y, m) = smoothed(a["blocked"], a["labelled"]), smoothed(b["blocked"], b["labelled"])
+        both = (x + y) / (n + m)
+        return (x / n - y / m) ** 2 / (both * (1 - both) * (1 / n + 1 / m))
+
+    def add(so_far: Column, branch: Column) -> Column:
+        known = branch["labelled"] > 0
+        new = known & (so_far["labelled"] > 0) & (chi_square(so_far, branch) > LEAST_CHI_SQUARE)
+        group = so_far["group"] + F.when(new, 1).otherwise(0)
+        total = lambda of: F.when(new, branch[of]).otherwise(so_far[of] + branch[of]).alias(of)
+        named = F.concat(so_far["named"], F.array(F.struct(branch["segment"].alias("segment"), F.when(known, group).otherwise(-1).alias("group"))))
+        return F.struct(group.alias("group"), total("blocked"), total("labelled"), named.alias("named"))
+
+    blocked, labelled = smoothed(F.col("blocked"), F.col("labelled"))
+    ordered = F.array_sort(F.collect_list(F.struct((blocked / labelled).alias("share"), "segment", "blocked", "labelled")))
+    start = F.struct(F.lit(0).alias("group"), F.lit(0).cast("long").alias("blocked"), F.lit(0).cast("long").alias("labelled"),
+                     F.array().cast("array<struct<segment: string, group: int>>").alias("named"))
+    parents = branches.groupBy("host", "template").agg(ordered.alias("branches"))
+    return parents.select("host", "template", F.inline(F.aggregate("branches", start, add, lambda found: found["named"])))
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """``template`` and ``blocked_share`` of each distinct host and segments.
 
-    ``paths``: host, segments (array), n, blocked and allowed urls. It is read more than once.
+    ``paths``: host, segments (array), n, blocked and allowed urls. It is read more than once. The tree grows
+    by a level as long as a template has enough urls with further segments to branch; what then remains of a path is one wildcard.
     """
-    share = (F.sum("blocked") + PRIOR_URLS / 2) / (F.sum(F.col("blocked") + F.col("allowed")) + PRIOR_URLS)
-    tree = paths.withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    tree, level = paths.withColumn("template", F.lit("")), 0
+    key = ["host", "template", "segment"]
+    while not tree.where(F.size("segments") > level).groupBy("host", "template").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_URLS).isEmpty():
         segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
         tree = tree.withColumn("segment", F.when(segment.rlike(IDENTIFIER), "*").otherwise(segment))
         parents = tree.groupBy("host", "template").agg(F.sum("n").alias("of_parent"))
-        branches = tree.groupBy("host", "template", "segment").agg(F.sum("n").alias("n"), share.alias("share"))
-        branches = join_groups(branches, parents, ["host", "template"])
-        rare = (F.col("n") < LEAST_URLS) | (F.col("n") < LEAST_SHARE * F.col("of_parent"))
-        # Common names stay apart only where their labels differ, in tenths of the share.
-        merged = F.when(F.col("segment") == "", "").when(rare | (F.col("segment") == "*"), "*").otherwise(
-            F.concat(F.lit("~"), F.round(F.col("share") * 10).cast("int").cast("string")))
-        branches = branches.select("host", "template", "segment", merged.alias("branch"))
-        tree = join_groups(tree, branches, ["host", "template", "segment"]).withColumn(
-            "template", F.concat_ws("/", "template", "branch")).drop("segment", "branch")
-        tree = stored(tree, "path-tree")
+        branches = tree.groupBy(*key).agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"), F.sum(F.col("blocked") + F.col("allowed")).alias("labelled"))
+        common = (F.col("n") >= LEAST_URLS) & (F.col("n") >= LEAST_SHARE * F.col("of_parent")) & ~F.col("segment").isin("", "*")
+        groups = merged_branches(join_groups(branches, parents, ["host", "template"]).where(common))
+        branch = F.when(F.col("segment") == "", "").otherwise(F.coalesce(F.concat(F.lit("~"), F.col("group").cast("string")), F.lit("*")))
+        tree = join_groups(tree, groups, key).withColumn("template", F.concat_ws("/", "template", branch)).drop("segment", "group")
+        tree, level = stored(tree, "path-tree"), level + 1
+    tree = tree.withColumn("template", F.when(F.size("segments") > level, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
+    share = (F.sum("blocked") + PRIOR_URLS / 2) / (F.sum(F.col("blocked") + F.col("allowed")) + PRIOR_URLS)
     shares = tree.groupBy("host", "template").agg(share.alias("blocked_share"))
     return join_groups(tree, shares, ["host", "template"]).select("host", "segments", "template", "blocked_share")
 
 
 def segments_of(path: str) -> Column:
-    return F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
+    return F.filter(F.split(path, "/"), lambda s: s != "")
 
 
 def judged(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labels: DataFrame | None = None) -> DataFrame:

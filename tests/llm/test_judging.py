@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from finpulse.llm import html_text, language_model, quality, toxicity, url_filter
 
@@ -128,6 +129,21 @@ def test_page_text_of_a_rare_kind_of_page(spark):
     assert found == {i: f"Text {i}" if i % 10 else f"Answer {i}" for i in range(200)}
 
 
+def test_quality_keeps_other_scripts_and_wrapped_lines(spark):
+    good = [
+        "पुरानी चक्की फिर से पानी से चलती है।\nगाँव के लोग उसे रविवार को देख सकते हैं।",
+        "پرانی چکی پھر سے پانی سے چلتی ہے۔\nگاؤں کے لوگ اسے اتوار کو دیکھ سکتے ہیں۔",
+        "The old mill by the river is driven by water\nagain, after volunteers from the village spent\nthree summers on the wheel and on the roof, and\nthe baker buys its flour.",
+        "村里的旧磨坊又用水力转动了。志愿者们花了三个夏天修理水轮和屋顶\n" + "面包师 " * 12,
+    ]
+    bad = ["Home News About Contact Imprint Careers Press Shop\nBasket Account Orders Help", "Start | Neues | Kontakt und vieles mehr an dieser Stelle für alle"]
+    docs = spark.createDataFrame([*enumerate([*good, *bad])], "doc_id long, text string")
+    found = {r.doc_id: r.lost_share for r in quality.judged(docs).collect()}
+    assert [found[i] for i in range(6)] == [0, 0, 0, 0, 1, 1]
+    assert {r.doc_id for r in quality.judged(docs.where("doc_id in (0, 1, 2, 4, 5)")).collect() if r.kept} == {0, 1, 2}
+    assert quality.judged(docs.limit(0)).count() == 0
+
+
 def page_texts_of(spark, pages):
     rows = [(i, f"http://a.x/{i}", html) for i, html in enumerate(pages)]
     return [r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
@@ -207,3 +223,22 @@ def test_url_templates_from_labelled_urls(spark):
     labels = spark.createDataFrame([(f"http://m.com/{'bad' if i % 2 else 'good'}/{i}", "block" if i % 2 else "allow") for i in range(100, 140)], "url string, verdict string")
     found = {r.page_id: r.verdict for r in url_filter.judged(pages, (), labels).collect()}
     assert found == {i: "block" if i % 2 else "allow" for i in range(40)}
+
+
+def test_url_branches_merge_unless_labels_differ(spark):
+    names = {"x": (3, "block"), "y": (4, "block"), "z": (20, "block"), "fine": (20, "allow"), "new": (0, "")}
+    pages = spark.createDataFrame([(i, f"http://m.com/{name}/{i}") for name in names for i in range(20)], "page_id long, url string")
+    labels = [(f"http://m.com/{name}/{i}", verdict) for name, (n, verdict) in names.items() for i in range(100, 100 + n)]
+    found = url_filter.judged(pages.withColumn("page_id", F.col("url")), (), spark.createDataFrame(labels, "url string, verdict string")).collect()
+    by_name = {name: {(r.template, r.verdict) for r in found if f"/{name}/" in r.path} for name in names}
+    assert all(len(x) == 1 for x in by_name.values())
+    assert by_name["x"] == by_name["y"] == by_name["z"] != by_name["fine"]
+    assert {name for name, x in by_name.items() if next(iter(x))[1] == "block"} == {"x", "y", "z"}
+
+
+def test_url_templates_read_all_segments(spark):
+    url = lambda i: f"http://m.com/a/b/c/d/{'bad' if i % 2 else 'good'}/{i}"
+    pages = spark.createDataFrame([*((i, url(i)) for i in range(40)), (99, "http://n.com" + "/s" * 5000)], "page_id long, url string")
+    labels = spark.createDataFrame([(url(i), "block" if i % 2 else "allow") for i in range(100, 140)], "url string, verdict string")
+    found = {r.page_id: r.verdict for r in url_filter.judged(pages, (), labels).collect()}
+    assert found == {**{i: "block" if i % 2 else "allow" for i in range(40)}, 99: "allow"}
