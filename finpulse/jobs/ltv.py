@@ -13,6 +13,7 @@ from finpulse.plans import rewards as R
 from finpulse.plans import segments as S
 from finpulse.sources.sinks import ResultStore, export_csv
 from finpulse.sources.tables import Tables
+from finpulse.sources.user_rows import rows_by_user
 
 
 def _window(t: Tables) -> DataFrame:
@@ -98,7 +99,7 @@ def clv_histogram_coarse_export(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_ltv_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly value rows of the user with the most rows, in month order."""
-    ltv = Tables(spark, data_dir).ltv_monthly
+    ltv = rows_by_user(spark, data_dir, "ltv_monthly")
     return P.trace_user(ltv, P.busiest_key(ltv, "user_id"), "ltv_month").select(
         "user_id", "ltv_month", "ob_month", "media_source", "month_net_revenue", "month_net_expense", "month_net_clv"
     )
@@ -106,7 +107,7 @@ def user_ltv_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily balance rows of the user with the most rows, in date order."""
-    eod = Tables(spark, data_dir).eod_balance
+    eod = rows_by_user(spark, data_dir, "eod_balance")
     return P.trace_user(eod, P.busiest_key(eod, "user_id"), "update_date").select(
         "user_id", "update_date", "n_days", "balance", "daily_avg_balance"
     )

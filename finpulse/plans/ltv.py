@@ -163,21 +163,21 @@ def clv_histogram_monthly(window: DataFrame, coarse: bool = False) -> DataFrame:
     )
 
 
-def busiest_key(df: DataFrame, key: str) -> DataFrame:
-    """One-row frame with the key value holding the most rows, ties to the smallest value."""
-    return (
+def busiest_key(df: DataFrame, key: str) -> str | None:
+    """The key value holding the most rows, ties to the smallest value; None if there is no row with a key."""
+    found = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__rows"))
         .orderBy(F.col("__rows").desc(), F.col(key).asc())
-        .limit(1)
-        .select(key)
+        .first()
     )
+    return found[key] if found else None
 
 
-def trace_user(df: DataFrame, user: DataFrame, order: str, key: str = "user_id") -> DataFrame:
-    """All rows of the user(s) in ``user`` (a small frame of keys), in ``order``."""
-    return df.join(user, key, "left_semi").orderBy(order)
+def trace_user(df: DataFrame, user: str | None, order: str, key: str = "user_id") -> DataFrame:
+    """All rows of one user, in ``order``; none if ``user`` is None. The id reaches the scan as a filter."""
+    return df.where(F.col(key) == F.lit(user).cast("string")).orderBy(order)
 
 
 def ltv_examples(ltv_monthly: DataFrame, condition: Column, n: int = 5) -> DataFrame:

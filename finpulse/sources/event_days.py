@@ -5,9 +5,6 @@ inside its row; to find one month, all of history has to be read. Here each raw
 taken up once and its events are stored under the day they happened on. Events that arrive late
 join their day's folder with the next load. Nothing is filtered: events without a time
 have a folder of their own.
-
-Raw files are recognised by path, size and time of change. If one that was taken up is
-replaced or gone, all files are taken up anew.
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from finpulse.functions.columns import epoch_ms_to_date
-from finpulse.sources.log import CommitLog, new_run_id
+from finpulse.sources.loads import take_up
 from finpulse.sources.schemas import APP_EVENTS
 from finpulse.sources.sinks import state_root
 from finpulse.sources.tables import check_columns, table_path
@@ -33,23 +30,9 @@ def events_by_day(spark: SparkSession, data_dir: str, root: str | None = None) -
     """
     source = table_path(data_dir, "app_events")
     base = state_root(spark, "events_by_day", source, root)
-    log = CommitLog(spark, f"{base}/loads", "series string, load string, path string, length long, changed string")
-    there = spark.read.format("binaryFile").load(source).select("path", "length", F.col("modificationTime").cast("string").alias("changed"))
-    there = {tuple(row) for row in there.collect()}  # file names, which planning any scan of them needs too
-    known = log.read().collect()
-    series = max((row.series for row in known), default=None)
-    known = [row for row in known if row.series == series]
-    taken = {(row.path, row.length, row.changed) for row in known}
-    if taken - there:
-        series, known, taken = None, [], set()
-    loads = {row.load for row in known}
-    if fresh := sorted(there - taken):
-        load = new_run_id()
-        _store(spark, [path for path, _, _ in fresh], f"{base}/days/load={load}")
-        log.append([(series or load, load, *file) for file in fresh])
-        loads.add(load)
+    loads = take_up(spark, source, f"{base}/loads", lambda files, load: _store(spark, files, f"{base}/days/load={load}"))
     days = spark.read.schema(STORED_EVENTS).option("basePath", f"{base}/days")
-    return days.parquet(*[f"{base}/days/load={load}" for load in sorted(loads)]).select(*STORED_EVENTS.names)
+    return days.parquet(*[f"{base}/days/load={load}" for load in loads]).select(*STORED_EVENTS.names)
 
 
 def _store(spark: SparkSession, files: list[str], path: str) -> None:
