@@ -140,13 +140,19 @@ def marked(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.hash(whole_text()).alias("mark"), whole_text().alias("text"))
 
 
+def document() -> Column:
+    """What tells documents apart; structs are equal where their parts are, nulls too."""
+    return F.struct("doc_id", "mark").alias("document")
+
+
 def same_document(a: str, b: str) -> Column:
     return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.mark") == F.col(f"{b}.mark"))
 
 
 def candidates(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id, mark, segments (array of start, windows, anchor, large) whose anchors occur more than
-    once; large ones are of anchors with too many words to be indexed together."""
+    """document (doc_id and mark), segments (array of start, windows, anchor, large) whose anchors occur
+    more than once; large ones are of anchors with too many words to be indexed together. Rows
+    that repeat give one row, with each segment once."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +171,8 @@ def candidates(docs: DataFrame, window: int) -> DataFrame:
     segments = marked(docs).mapInArrow(run, f"doc_id {kind}, mark int, start int, windows int, anchor long, times int")
     words = F.sum(F.col("windows") + F.lit(window - 1).cast("long"))
     repeated = segments.groupBy("anchor").agg(F.sum("times").alias("times"), (words > MOST_ANCHOR_WORDS).alias("large")).where("times > 1").select("anchor", "large")
-    return join_groups(segments.drop("times"), repeated, ["anchor"], "inner").groupBy("doc_id", "mark").agg(
-        F.collect_list(F.struct("start", "windows", "anchor", "large")).alias("segments"))
+    return join_groups(segments.drop("times"), repeated, ["anchor"], "inner").groupBy(document()).agg(
+        F.collect_set(F.struct("start", "windows", "anchor", "large")).alias("segments"))
 
 
 def in_order(table: pa.Table) -> pa.Table:
@@ -218,7 +224,9 @@ def repeats_by_window(segments: DataFrame, window: int) -> DataFrame:
 def repeated_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """doc_id, mark, start and end of stretches of words (end excluded) that occur earlier."""
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    texts = packed_texts(docs).alias("t").join(candidates(docs, window).alias("c"), same_document("t", "c")).select("t.*", "c.segments")
+    # One row for each document, however often it repeats.
+    texts = packed_texts(docs).groupBy(document()).agg(F.first("packed").alias("packed"))
+    texts = texts.join(candidates(docs, window), "document").select("document.*", "packed", "segments")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Segments with their words; those met again in this task without words, as repeats."""

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from finpulse.llm import exact_dedup, simhash, substring_dedup
 from finpulse.llm.components import component_roots
@@ -146,6 +147,18 @@ def test_surroundings_of_a_common_passage_are_not_indexed_together(spark):
     assert found == kept_words(rows, 20) and found[0][1] == 0 and all(found[i][1] >= 30 for i in range(1, 3000))
 
 
+def test_very_many_equal_rows_are_one_document(spark):
+    rng = random.Random(9)
+    text = " ".join("".join(rng.choices("aeioustrnl", k=6)) for _ in range(600))
+    other = " ".join(text.split()[100:140])
+    docs = spark.range(10_000).select(F.lit(7).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    docs = docs.union(spark.createDataFrame([(8, other), (8, other), (None, other)], "doc_id long, text string"))
+    cut = substring_dedup.candidates(docs, 20).collect()
+    assert len(cut) == 3 and max(len({s.start for s in r.segments}) for r in cut) == max(len(r.segments) for r in cut)
+    found = substring_dedup.with_kept_words(docs).groupBy("doc_id", "n_words", "n_removed").count().collect()
+    assert {tuple(r) for r in found} == {(None, 40, 0, 1), (7, 600, 40, 10_000), (8, 40, 40, 2)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.text_groups(none).count() == 0
