@@ -1,20 +1,21 @@
-"""Text scores by a word-pair language model with deleted interpolation.
+"""Text scores by an n-gram language model with deleted interpolation.
 
-The probability of a word after another mixes three estimates: how often the
-pair occurs after the first word, how often the word occurs at all, and an even
-share. The mixture weights depend on how often the first word was seen, in
+The probability of a word after others mixes several estimates: how often the word follows the
+last words of its context, for runs of up to ``LONGEST`` words, how often it occurs at all, and an
+even share. The mixture weights depend on how often the context was seen, in
 buckets that double in size. They are learned by expectation-maximisation: a
 part of the training documents is deleted from the counts, and the weights are
 those that make this part likeliest.
 
 Counts cover the whole corpus and grow with it, so no task can hold them all.
-Documents are dealt into blocks. Each block sends the hashes of its distinct
-words and pairs to shards, sorted and compressed, with its own counts; a shard
-adds them up and answers every block with the totals it asked for. However often a
-word occurs, a block sends it once. The blocks then score their documents.
+Documents are dealt into blocks. Each block counts its distinct runs of words, the counts of
+equal runs are summed over all blocks, and each block gets back the totals of those runs that
+others have too. So the rows between steps grow with the text, not with the
+number of blocks, and a run has at most one row for each block, however often it occurs. The
+blocks then score their documents.
 
 Letters A-Z are lower-cased. A text's tokens are its words and one end, which also stands
-before the first word. A null text is only an end. Words are told apart by 64-bit hashes.
+before the first word. A null text is only an end. Runs are told apart by 64-bit hashes.
 Rows that repeat, with null ids or not, count and are scored each for itself.
 """
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finpulse.llm.common import WordHashes, crc_slice, mix, read_documents, shuffle_partitions, stored, texts_of, whole_text
@@ -34,25 +35,15 @@ SLICES = 10
 HELD_OUT_SLICE = 0
 TUNING_SLICE = 1
 EVEN_SHARE = 0.1
-#: What blocks ask for: totals of words and of pairs, for all their texts and for those of the tuning slice.
-ALL_WORDS, ALL_PAIRS, TUNING_WORDS, TUNING_PAIRS = range(4)
+#: Words in the longest runs that are counted.
+LONGEST = 3
+#: Context counts have fewer bits than this.
+BUCKETS = 64
+#: Steps for each doubling of an estimate when weights are learned.
+STEPS = 4
 END = np.uint64(0x5851F42D4C957F2D)
 
 
-def shrink(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers byte by byte of their length, as high bytes are mostly zero."""
-    import zstandard
-
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes())
-
-
-def grow(packed: bytes) -> np.ndarray:
-    import zstandard
-
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
-
-
 def tokens_of(packed: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the (compressed) texts, and the number of tokens of each."""
     import zstandard
@@ -62,11 +53,14 @@ def tokens_of(packed: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.n
     return np.concatenate([*found, np.array([], np.uint64)]), np.array([len(f) for f in found], dtype=np.int64)
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before. Texts stand one after another, so the
-    token before a text's first is an end."""
-    before = np.append(END, tokens[:-1]) if len(tokens) else tokens
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def runs_of(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Hashes of the runs of 1, 2 and more tokens that end at each token. Texts stand one after
+    another; no run reaches back beyond the end that stands before its text."""
+    found, first = [tokens], np.append(True, tokens[:-1] == END)[: len(tokens)]
+    for _ in range(longest - 1):
+        before = np.where(first, END, np.roll(found[-1], 1))
+        found.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens))
+    return found
 
 
 def dealt(docs: DataFrame, blocks: int) -> DataFrame:
@@ -84,136 +78,109 @@ def dealt(docs: DataFrame, blocks: int) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, slice int, block int, packed binary")
 
 
-def totals(rows: DataFrame, blocks: int) -> DataFrame:
-    """block, kind, shard, training and tuning (compressed totals, in the order of the block's sorted
-    keys). Rows of block -1 have the number of distinct training words instead."""
-    limits = [(i << 64) // blocks for i in range(1, blocks)]
+def totals(rows: DataFrame, longest: int) -> DataFrame:
+    """What each block needs to know: block, length and key of a run, own and own_tuning (its count in the
+    block), training and tuning (its count in all blocks), and whether this is the run's first block.
+
+    Runs of several words that only this block has are left out, as it can count them itself.
+    """
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         tokens, sizes = tokens_of(table["packed"].to_pylist(), WordHashes())
         part = np.repeat(table["slice"].to_numpy(), sizes)
         out = []
-        for kind, keys in ((ALL_WORDS, tokens), (ALL_PAIRS, pairs_of(tokens))):
-            tuning = part == TUNING_SLICE
-            for kind, keys, of in ((kind, keys, part), (kind + 2, keys[tuning], None)):
-                distinct, place = np.unique(keys, return_inverse=True)
-                counts = [np.bincount(place[chosen], minlength=len(distinct)) if of is not None else np.zeros(len(distinct))
-                          for chosen in ((of != HELD_OUT_SLICE, tuning) if of is not None else (None, None))]
-                cuts = [0, *np.searchsorted(distinct, np.array(limits, dtype=np.uint64)), len(distinct)]
-                for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if b > a:
-                        steps = np.diff(distinct[a:b], prepend=np.uint64(0))
-                        out.append((kind % 2 * blocks + shard, kind, key[0].as_py(), shrink(steps), *(shrink(c[a:b]) for c in counts)))
-        names = ["shard", "kind", "block", "keys", "training", "tuning"]
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int32(),) * 3 + (pa.binary(),) * 3)], names=names)
-
-    def answer(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(grow(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = [np.bincount(place, np.concatenate([grow(x) for x in table[c].to_pylist()]), len(distinct)).astype(np.int64) for c in ("training", "tuning")]
-        ends = np.cumsum([0, *map(len, keys)])
-        found = [[shrink(s[place[a:b]]) for a, b in zip(ends, ends[1:])] for s in sums]
-        kinds, owners, shard = table["kind"].to_pylist(), table["block"].to_pylist(), table["shard"][0].as_py()
-        if shard < blocks:  # words
-            kinds.append(ALL_WORDS)
-            owners.append(-1)
-            found[0].append(shrink(np.array([(sums[0] > 0).sum()])))
-            found[1].append(shrink(np.array([(sums[0] > sums[1]).sum()])))
-        return pa.table({"block": pa.array(owners, pa.int32()), "kind": pa.array(kinds, pa.int32()), "shard": pa.array([shard] * len(kinds), pa.int32()),
-                         "training": pa.array(found[0], pa.binary()), "tuning": pa.array(found[1], pa.binary())})
-
-    asked = rows.groupBy("block").applyInArrow(ask, "shard int, kind int, block int, keys binary, training binary, tuning binary")
-    return asked.groupBy("shard").applyInArrow(answer, "block int, kind int, shard int, training binary, tuning binary")
-
-
-def counts_of(keys: np.ndarray, answers: pa.Table, kind: int, deleted: bool) -> np.ndarray:
-    """Training total of each key; ``deleted``: without the tuning slice."""
-    own = answers.filter(pa.compute.equal(answers["kind"], kind)).sort_by("shard")
-    total = np.concatenate([np.array([], np.uint64), *map(grow, own["training"].to_pylist())]).astype(np.int64)
-    if deleted:
-        total = total - np.concatenate([np.array([], np.uint64), *map(grow, own["tuning"].to_pylist())]).astype(np.int64)
-    return total[np.unique(keys, return_inverse=True)[1]]
-
-
-def estimates(tokens: np.ndarray, answers: pa.Table, tuning: bool) -> tuple[np.ndarray, ...]:
-    """For each token: its count, the bucket of the token before, and the pair's share after that."""
-    word = counts_of(tokens, answers, TUNING_WORDS if tuning else ALL_WORDS, tuning)
-    pair = counts_of(pairs_of(tokens), answers, TUNING_PAIRS if tuning else ALL_PAIRS, tuning)
-    ends = word[tokens == END][:1]  # every block has an end, and with it the count of the first context
-    before = np.append(ends, word[:-1])
-    return word, np.log2(before + 1).astype(np.int64), pair / np.maximum(before, 1)
-
-
-def tuned_weights(cells: list[tuple[int, float, float, int]], even: float, rounds: int = 50) -> np.ndarray:
-    """Mixture weights (pair, word, even) for each bucket by expectation-maximisation.
-
-    ``cells``: bucket, pair estimate, word estimate and how many tuning tokens have them.
+        for length, keys in enumerate(runs_of(tokens, longest), 1):
+            distinct, place = np.unique(keys, return_inverse=True)
+            counts = [np.bincount(place[chosen], minlength=len(distinct)).astype(np.int32) for chosen in (part != HELD_OUT_SLICE, part == TUNING_SLICE)]
+            out.append(pa.table([pa.array(np.full(len(distinct), x, np.int32)) for x in (key[0].as_py(), length)] + [pa.array(distinct.view(np.int64)), *map(pa.array, counts)],
+                                names=["block", "length", "key", "own", "own_tuning"]))
+        return pa.concat_tables(out)
+
+    asked = rows.groupBy("block").applyInArrow(ask, "block int, length int, key long, own int, own_tuning int")
+    same = Window.partitionBy("key", "length")
+    found = asked.select("*", F.sum("own").over(same).alias("training"), F.sum("own_tuning").over(same).alias("tuning"), (F.min("block").over(same) == F.col("block")).alias("first"))
+    return found.where("length = 1 or training > own or own_tuning > 0 and training > tuning")
+
+
+def estimates(tokens: np.ndarray, training: np.ndarray, answers: pa.Table, longest: int, deleted: bool) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For each token: its count, the bucket of its context, and its share after contexts of
+    ``longest`` - 1 words down to one. ``training`` marks the tokens that count, ``deleted`` leaves out
+    the tuning slice."""
+    counts = []
+    for length, keys in enumerate(runs_of(tokens, longest), 1):
+        distinct, place = np.unique(keys, return_inverse=True)
+        count = np.bincount(place[training], minlength=len(distinct))
+        told = answers.filter(pa.compute.equal(answers["length"], length))
+        total = told["training"].to_numpy() - (told["tuning"].to_numpy() if deleted else 0)
+        count[np.searchsorted(distinct, told["key"].to_numpy().view(np.uint64))] = total
+        counts.append(count[place])
+    first = np.append(True, tokens[:-1] == END)
+    texts = counts[0][tokens == END][0]  # every text has an end, and a text's first token follows one
+    bucket, shares = np.zeros(len(tokens), np.int64), []
+    for level, (context, count) in enumerate(zip(counts, counts[1:])):
+        context = np.where(first, texts, np.roll(context, 1))
+        bucket = np.where(context > 0, BUCKETS * level + np.log2(context + 1).astype(np.int64), bucket)
+        shares.insert(0, count / np.maximum(context, 1))
+    return counts[0], bucket, shares
+
+
+def tuned_weights(bucket: np.ndarray, shares: np.ndarray, n: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """Mixture weights of the estimates for each bucket by expectation-maximisation.
+
+    ``shares``: one row of estimates for each of ``bucket``; ``n``: how many tuning tokens have them.
     """
-    bucket = np.array([c[0] for c in cells], dtype=np.int64)
-    each = np.array([[c[1], c[2], even] for c in cells], dtype=float).reshape(-1, 3)
-    n = np.array([c[3] for c in cells], dtype=float)
-    weights = np.full((64, 3), 1 / 3)
+    size, kinds = int(bucket.max(initial=0)) + 1, shares.shape[1]
+    weights = np.full((size, kinds), 1 / kinds)
     for _ in range(rounds):
-        part = weights[bucket] * each
+        part = weights[bucket] * shares
         part *= (n / part.sum(axis=1))[:, None]
-        sums = np.stack([np.bincount(bucket, part[:, i], 64) for i in range(3)], axis=1) + 0.01
+        sums = np.stack([np.bincount(bucket, part[:, i], size) for i in range(kinds)], axis=1) + 0.01
         weights = sums / sums.sum(axis=1, keepdims=True)
     return weights
 
 
-def scored(docs: DataFrame) -> DataFrame:
+def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10) of every text."""
-    spark = docs.sparkSession
-    blocks = shuffle_partitions(spark)
-    rows = dealt(docs, blocks)
-    answers = stored(totals(rows, blocks), "word-counts")
-    # One row per shard and one number per slice reach the driver.
-    types = np.array([[grow(r.training)[0], grow(r.tuning)[0]] for r in answers.where("block = -1").collect()], dtype=np.int64).reshape(-1, 2).sum(axis=0)
-    answers = answers.where("block >= 0")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [len(batch_text.split()) + 1 for batch_text in texts_of(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["slice"], pa.array(sizes, pa.int64())], names=["slice", "n"])
-
-    sizes = docs.select(crc_slice("doc_id", SLICES).cast("int").alias("slice"), whole_text().alias("text")).mapInArrow(count, "slice int, n long")
-    by_slice = {r.slice: r.n for r in sizes.groupBy("slice").agg(F.sum("n").alias("n")).collect()}
-    trained = sum(n for s, n in by_slice.items() if s != HELD_OUT_SLICE)
-    left = trained - by_slice.get(TUNING_SLICE, 0)
+    rows = dealt(docs, shuffle_partitions(docs.sparkSession))
+    answers = stored(totals(rows, longest), "word-counts")
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    trained, tuned, types, types_left = answers.where("length = 1").agg(
+        number(F.sum("own")), number(F.sum("own_tuning")), F.count_if(F.expr("first and training > 0")), F.count_if(F.expr("first and training > tuning"))).first()
+    names = [f"share_{i}" for i in range(longest)]
 
     def cells(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, _ = tokens_of(texts["packed"].to_pylist(), WordHashes())
-        names = ["bucket", "pair", "word", "n"]
-        if not len(tokens):
-            return pa.table({c: pa.array([], pa.int64()) for c in names})
-        word, bucket, pair = estimates(tokens, answers, True)
-        # In quarters of a power of two, so the number of cells is bounded; 1 stands for zero.
-        coarse = lambda p: np.where(p > 0, np.round(4 * np.log2(np.where(p > 0, p, 1))), 1).astype(np.int64)
-        found, n = np.unique(np.stack([bucket, coarse(pair), coarse(word / max(left, 1))]), axis=1, return_counts=True)
-        return pa.table(dict(zip(names, [*found, n])))
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    tuning = rows.where(F.col("slice") == TUNING_SLICE).groupBy("block").cogroup(answers.where(F.col("kind") >= TUNING_WORDS).groupBy("block"))
-    grid = tuning.applyInArrow(cells, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()
-    share = lambda q: 0.0 if q == 1 else 2.0 ** (q / 4)
-    even = 1 / (int(types[0]) + 1)
-    weights = tuned_weights([(r.bucket, share(r.pair), share(r.word), r.n) for r in grid], 1 / (int(types[1]) + 1))
+        word, bucket, shares = estimates(tokens, np.zeros(len(tokens), bool), answers, longest, True)
+        # In steps of a power of two, so the number of cells is bounded; 1 stands for zero.
+        coarse = lambda p: np.where(p > 0, np.round(STEPS * np.log2(np.where(p > 0, p, 1))), 1).astype(np.int64)
+        found, n = np.unique(np.stack([bucket, *map(coarse, [*shares, word / max(trained - tuned, 1)])]), axis=1, return_counts=True)
+        return pa.table(dict(zip(["bucket", *names, "n"], [*found, n])))
+
+    tuning = rows.where(F.col("slice") == TUNING_SLICE).groupBy("block").cogroup(answers.where("own_tuning > 0").groupBy("block"))
+    grid = tuning.applyInArrow(cells, ", ".join(f"{c} long" for c in ["bucket", *names, "n"])).groupBy("bucket", *names).agg(F.sum("n").alias("n")).toPandas()
+    steps = grid[names].to_numpy(dtype=float)
+    shares = np.column_stack([np.where(steps == 1, 0.0, 2.0 ** (steps / STEPS)), np.full(len(grid), 1 / (types_left + 1))])
+    tuned_for = tuned_weights(grid["bucket"].to_numpy(dtype=np.int64), shares, grid["n"].to_numpy(dtype=float))
+    # Contexts more frequent than any in the tuning slice have the estimates weigh alike.
+    weights = np.full((BUCKETS * longest, longest + 1), 1 / (longest + 1))
+    weights[: len(tuned_for)] = tuned_for
 
     def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes = tokens_of(texts["packed"].to_pylist(), WordHashes())
-        if not len(sizes):
-            return texts.select(["doc_id"]).append_column("held_out", pa.array([], pa.bool_()))
-        word, bucket, pair = estimates(tokens, answers, False)
+        held_out = texts["slice"].to_numpy() == HELD_OUT_SLICE
+        word, bucket, shares = estimates(tokens, np.repeat(~held_out, sizes), answers, longest, False)
         mixed = weights[bucket]
-        model = np.log10(mixed[:, 0] * pair + mixed[:, 1] * word / max(trained, 1) + mixed[:, 2] * even)
-        base = np.log10((word + EVEN_SHARE) / (trained + EVEN_SHARE * (int(types[0]) + 1)))
+        model = np.log10(sum(mixed[:, i] * share for i, share in enumerate([*shares, word / max(trained, 1), 1 / (types + 1)])))
+        base = np.log10((word + EVEN_SHARE) / (trained + EVEN_SHARE * (types + 1)))
         starts = np.cumsum(sizes) - sizes
         add = lambda x: np.add.reduceat(x, starts)
-        return pa.table({"doc_id": texts["doc_id"], "held_out": pa.array(texts["slice"].to_numpy() == HELD_OUT_SLICE), "n_tokens": sizes,
+        return pa.table({"doc_id": texts["doc_id"], "held_out": pa.array(held_out), "n_tokens": sizes,
                          "n_known": add((word > 0).astype(np.int64)), "train_tokens": np.full(len(sizes), trained), "base_score": add(base), "score": add(model)})
 
-    both = rows.groupBy("block").cogroup(answers.where(F.col("kind") < TUNING_WORDS).groupBy("block"))
-    return both.applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    told = answers.select("block", "length", "key", "training", "tuning")
+    return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

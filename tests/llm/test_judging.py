@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +37,49 @@ def test_language_model_counts_and_gain(spark):
     assert language_model.scored(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("blocks", [1, 7])
+@pytest.mark.parametrize("longest", [1, 2, 3])
+def test_language_model_scores_match_plain_counts(spark, longest, blocks):
+    rng = random.Random(longest)
+    rows = [(i, " ".join(rng.choices("abcdefg", weights=[9, 5, 3, 2, 1, 1, 1], k=rng.randint(0, 30)))) for i in range(120)]
+    part = lambda i: zlib.crc32(str(i).encode()) % 10
+
+    def runs(text):  # each token with its contexts, shortest first; an end stands before the text
+        words = ["</s>", *text.split(), "</s>"]
+        return [[tuple(words[max(0, at - k) : at + 1]) if k else (words[at],) for k in range(longest)] for at in range(1, len(words))]
+
+    def counted(texts):
+        run, context = [Counter() for _ in range(longest)], [Counter() for _ in range(longest)]
+        for found in (r for text in texts for r in runs(text)):
+            for k, r in enumerate(found):
+                run[k][r] += 1
+                context[k][r[:-1]] += 1
+        return run, context
+
+    def shares(found, run, context):  # bucket, then shares after the longest context down to none
+        bucket = 0
+        for k in range(1, longest):
+            if seen := context[k][found[k][:-1]]:
+                bucket = language_model.BUCKETS * (k - 1) + int(math.log2(seen + 1))
+        return bucket, [run[k][found[k]] / max(1, context[k][found[k][:-1]]) for k in reversed(range(longest))]
+
+    left = counted(t for i, t in rows if part(i) > 1)
+    step = lambda p: 2 ** (round(language_model.STEPS * math.log2(p)) / language_model.STEPS) if p else 0.0
+    cells = Counter((b, *map(step, s)) for i, t in rows if part(i) == 1 for b, s in (shares(r, *left) for r in runs(t)))
+    shape = [[*c[1:], 1 / (len(left[0][0]) + 1)] for c in cells]
+    weights = language_model.tuned_weights(np.array([c[0] for c in cells]), np.array(shape), np.array([*cells.values()], float))
+    full = counted(t for i, t in rows if part(i) > 0)
+    score = lambda b, s: math.log10(sum(w * x for w, x in zip(weights[b] if b < len(weights) else [1 / (longest + 1)] * (longest + 1), [*s, 1 / (len(full[0][0]) + 1)])))
+    want = {i: sum(score(*shares(r, *full)) for r in runs(t)) for i, t in rows}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", blocks)
+    try:
+        found = {r.doc_id: r.score for r in language_model.scored(spark.createDataFrame(rows, "doc_id long, text string"), longest).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == pytest.approx(want)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("aeioustrnl", k=5))
@@ -57,8 +101,6 @@ def test_toxicity_on_held_out_rows(spark):
 
 
 def test_nearest_examples_match_all_cosines():
-    import numpy as np
-
     rng = np.random.default_rng(6)
     counts = [dict(zip(rng.choice(30, 5, replace=False).tolist(), rng.integers(1, 4, 5).tolist())) for _ in range(700)]
     examples = toxicity.Examples.build(counts, np.zeros(700), list(range(700)), 30)
