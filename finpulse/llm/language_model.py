@@ -36,7 +36,7 @@ HELD_OUT_SLICE = 0
 TUNING_SLICE = 1
 EVEN_SHARE = 0.1
 #: Words in the longest runs that are counted.
-LONGEST = 3
+LONGEST = 2
 #: Context counts have fewer bits than this.
 BUCKETS = 64
 #: Steps for each doubling of an estimate when weights are learned.
