@@ -97,7 +97,7 @@ def totals(rows: DataFrame, longest: int) -> DataFrame:
         return pa.concat_tables(out)
 
     asked = rows.groupBy("block").applyInArrow(ask, "block int, length int, key long, own int, own_tuning int")
-    same = Window.partitionBy("key", "length")
+    same = Window.partitionBy("key")
     found = asked.select("*", F.sum("own").over(same).alias("training"), F.sum("own_tuning").over(same).alias("tuning"), (F.min("block").over(same) == F.col("block")).alias("first"))
     return found.where("length = 1 or training > own or own_tuning > 0 and training > tuning")
 
@@ -178,7 +178,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
                          "n_known": add((word > 0).astype(np.int64)), "train_tokens": np.full(len(sizes), trained), "base_score": add(base), "score": add(model)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    told = answers.select("block", "length", "key", "training", "tuning")
+    told = answers.select("block", "length", "key", "training")
     return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
