@@ -15,7 +15,7 @@ number of blocks, and a run has at most one row for each block, however often it
 blocks then score their documents.
 
 Letters A-Z are lower-cased. A text's tokens are its words and one end, which also stands
-before the first word. A null text is only an end. Runs are told apart by 64-bit hashes.
+before the first word. A null text is only an end. Runs are told apart by 60-bit hashes.
 Rows that repeat, with null ids or not, count and are scored each for itself.
 """
 
@@ -25,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +40,8 @@ LONGEST = 2
 BUCKETS = 64
 #: Steps for each doubling of an estimate when weights are learned.
 STEPS = 4
+#: Whether a key is that of a single word.
+IS_WORD = "(key & 12) = 4"
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -54,12 +55,14 @@ def tokens_of(packed: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.n
 
 
 def runs_of(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
-    """Hashes of the runs of 1, 2 and more tokens that end at each token. Texts stand one after
-    another; no run reaches back beyond the end that stands before its text."""
-    found, first = [tokens], np.append(True, tokens[:-1] == END)[: len(tokens)]
-    for _ in range(longest - 1):
+    """Keys of the runs of 1, 2 and at most 3 tokens that end at each token: a hash, two bits for the length
+    and two free bits. Texts stand one after another; no run reaches back beyond the end that stands
+    before its text."""
+    key = lambda hashes, length: hashes & ~np.uint64(15) | np.uint64(length << 2)
+    found, first = [key(tokens, 1)], np.append(True, tokens[:-1] == END)[: len(tokens)]
+    for length in range(2, longest + 1):
         before = np.where(first, END, np.roll(found[-1], 1))
-        found.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens))
+        found.append(key(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens), length))
     return found
 
 
@@ -79,7 +82,7 @@ def dealt(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 def totals(rows: DataFrame, longest: int) -> DataFrame:
-    """What each block needs to know: block, length and key of a run, own and own_tuning (its count in the
+    """What each block needs to know: block, key of a run, own and own_tuning (its count in the
     block), training and tuning (its count in all blocks), and whether this is the run's first block.
 
     Runs of several words that only this block has are left out, as it can count them itself.
@@ -88,31 +91,31 @@ def totals(rows: DataFrame, longest: int) -> DataFrame:
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         tokens, sizes = tokens_of(table["packed"].to_pylist(), WordHashes())
         part = np.repeat(table["slice"].to_numpy(), sizes)
-        out = []
-        for length, keys in enumerate(runs_of(tokens, longest), 1):
-            distinct, place = np.unique(keys, return_inverse=True)
-            counts = [np.bincount(place[chosen], minlength=len(distinct)).astype(np.int32) for chosen in (part != HELD_OUT_SLICE, part == TUNING_SLICE)]
-            out.append(pa.table([pa.array(np.full(len(distinct), x, np.int32)) for x in (key[0].as_py(), length)] + [pa.array(distinct.view(np.int64)), *map(pa.array, counts)],
-                                names=["block", "length", "key", "own", "own_tuning"]))
-        return pa.concat_tables(out)
-
-    asked = rows.groupBy("block").applyInArrow(ask, "block int, length int, key long, own int, own_tuning int")
+        # The free bits say what a run counts for: 1 for training and tuning, 2 for training only.
+        use = np.where(part == HELD_OUT_SLICE, 0, np.where(part == TUNING_SLICE, 1, 2)).astype(np.uint64)
+        keys = np.sort(np.concatenate([keys | use for keys in runs_of(tokens, longest)]))
+        use, keys = keys & np.uint64(3), keys & ~np.uint64(3)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        count = lambda chosen: np.add.reduceat(chosen, starts, dtype=np.int32)
+        return pa.table({"block": np.full(len(starts), key[0].as_py(), np.int32), "key": keys[starts].view(np.int64), "own": count(use > 0), "own_tuning": count(use == 1)})
+
+    asked = rows.groupBy("block").applyInArrow(ask, "block int, key long, own int, own_tuning int")
     same = Window.partitionBy("key")
     found = asked.select("*", F.sum("own").over(same).alias("training"), F.sum("own_tuning").over(same).alias("tuning"), (F.min("block").over(same) == F.col("block")).alias("first"))
-    return found.where("length = 1 or training > own or own_tuning > 0 and training > tuning")
+    return found.where(f"{IS_WORD} or training > own or own_tuning > 0 and training > tuning")
 
 
 def estimates(tokens: np.ndarray, training: np.ndarray, answers: pa.Table, longest: int, deleted: bool) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """For each token: its count, the bucket of its context, and its share after contexts of
     ``longest`` - 1 words down to one. ``training`` marks the tokens that count, ``deleted`` leaves out
     the tuning slice."""
-    counts = []
+    counts, told = [], answers["key"].to_numpy().view(np.uint64)
+    totals = answers["training"].to_numpy() - (answers["tuning"].to_numpy() if deleted else 0)
     for length, keys in enumerate(runs_of(tokens, longest), 1):
         distinct, place = np.unique(keys, return_inverse=True)
         count = np.bincount(place[training], minlength=len(distinct))
-        told = answers.filter(pa.compute.equal(answers["length"], length))
-        total = told["training"].to_numpy() - (told["tuning"].to_numpy() if deleted else 0)
-        count[np.searchsorted(distinct, told["key"].to_numpy().view(np.uint64))] = total
+        of = told & np.uint64(12) == length << 2
+        count[np.searchsorted(distinct, told[of])] = totals[of]
         counts.append(count[place])
     first = np.append(True, tokens[:-1] == END)
     texts = counts[0][tokens == END][0]  # every text has an end, and a text's first token follows one
@@ -144,7 +147,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     rows = dealt(docs, shuffle_partitions(docs.sparkSession))
     answers = stored(totals(rows, longest), "word-counts")
     number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
-    trained, tuned, types, types_left = answers.where("length = 1").agg(
+    trained, tuned, types, types_left = answers.where(IS_WORD).agg(
         number(F.sum("own")), number(F.sum("own_tuning")), F.count_if(F.expr("first and training > 0")), F.count_if(F.expr("first and training > tuning"))).first()
     names = [f"share_{i}" for i in range(longest)]
 
@@ -178,7 +181,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
                          "n_known": add((word > 0).astype(np.int64)), "train_tokens": np.full(len(sizes), trained), "base_score": add(base), "score": add(model)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    told = answers.select("block", "length", "key", "training")
+    told = answers.select("block", "key", "training")
     return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
