@@ -172,8 +172,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
         tokens, sizes = tokens_of(texts["packed"].to_pylist(), WordHashes())
         held_out = texts["slice"].to_numpy() == HELD_OUT_SLICE
         word, bucket, shares = estimates(tokens, np.repeat(~held_out, sizes), answers, longest, False)
-        mixed = weights[bucket]
-        model = np.log10(sum(mixed[:, i] * share for i, share in enumerate([*shares, word / max(trained, 1), 1 / (types + 1)])))
+        model = np.log10(sum(weights[bucket, i] * share for i, share in enumerate([*shares, word / max(trained, 1), 1 / (types + 1)])))
         base = np.log10((word + EVEN_SHARE) / (trained + EVEN_SHARE * (types + 1)))
         starts = np.cumsum(sizes) - sizes
         add = lambda x: np.add.reduceat(x, starts)
