@@ -9,10 +9,10 @@ those that make this part likeliest.
 
 Counts cover the whole corpus and grow with it, so no task can hold them all.
 Documents are dealt into blocks. Each block counts its distinct runs of words, the counts of
-equal runs are summed over all blocks, and each block gets back the totals of those runs that
-others have too. So the rows between steps grow with the text, not with the
-number of blocks, and a run has at most one row for each block, however often it occurs. The
-blocks then score their documents.
+equal runs are summed over all blocks, and each block gets back the totals of its runs. Between
+these steps runs don't travel one by one: a row holds all runs of a block whose hashes begin
+alike. The smaller the blocks, the fewer bits have to be alike, so the rows grow with the text,
+not with the number of blocks. The blocks then score their documents.
 
 Letters A-Z are lower-cased. A text's tokens are its words and one end, which also stands
 before the first word. A null text is only an end. Runs are told apart by 60-bit hashes.
@@ -25,7 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpulse.llm.common import WordHashes, crc_slice, mix, read_documents, shuffle_partitions, stored, texts_of, whole_text
@@ -40,8 +41,9 @@ LONGEST = 2
 BUCKETS = 64
 #: Steps for each doubling of an estimate when weights are learned.
 STEPS = 4
-#: Whether a key is that of a single word.
-IS_WORD = "(key & 12) = 4"
+#: Bytes of text for each range of keys that a block sends together, and the most bits that tell ranges apart.
+RANGE_BYTES = 256
+MOST_RANGE_BITS = 16
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -55,10 +57,10 @@ def tokens_of(packed: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.n
 
 
 def runs_of(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
-    """Keys of the runs of 1, 2 and at most 3 tokens that end at each token: a hash, two bits for the length
+    """Keys of the runs of 1, 2 and at most 3 tokens that end at each token: two bits for the length, a hash
     and two free bits. Texts stand one after another; no run reaches back beyond the end that stands
     before its text."""
-    key = lambda hashes, length: hashes & ~np.uint64(15) | np.uint64(length << 2)
+    key = lambda hashes, length: np.uint64(length << 62) | hashes >> np.uint64(4) << np.uint64(2)
     found, first = [key(tokens, 1)], np.append(True, tokens[:-1] == END)[: len(tokens)]
     for length in range(2, longest + 1):
         before = np.where(first, END, np.roll(found[-1], 1))
@@ -81,11 +83,24 @@ def dealt(docs: DataFrame, blocks: int) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, slice int, block int, packed binary")
 
 
-def totals(rows: DataFrame, longest: int) -> DataFrame:
-    """What each block needs to know: block, key of a run, own and own_tuning (its count in the
-    block), training and tuning (its count in all blocks), and whether this is the run's first block.
+def numbers(lists: pa.ChunkedArray) -> np.ndarray:
+    """All numbers of a column of lists, in order."""
+    return pa.compute.list_flatten(lists).to_numpy()
 
-    Runs of several words that only this block has are left out, as it can count them itself.
+
+def range_bits(docs: DataFrame, blocks: int) -> int:
+    """How many leading bits the keys in one row have in common."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_RANGE_BITS, max(1, (size // blocks // RANGE_BYTES).bit_length()))
+
+
+def totals(rows: DataFrame, longest: int, bits: int) -> DataFrame:
+    """How often the runs of each block occur in all blocks: block, range, training (a count for each of the
+    block's distinct runs in this range, by key) and rest (the same without the tuning slice, only for runs in
+    the block's own tuning texts). Keys with the same first ``bits`` bits are a range.
+
+    The columns trained, tuned (tokens), types and types_left (distinct words, in all training texts
+    and without the tuning slice) are to be summed over all rows.
     """
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
@@ -97,26 +112,45 @@ def totals(rows: DataFrame, longest: int) -> DataFrame:
         use, keys = keys & np.uint64(3), keys & ~np.uint64(3)
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         count = lambda chosen: np.add.reduceat(chosen, starts, dtype=np.int32)
-        return pa.table({"block": np.full(len(starts), key[0].as_py(), np.int32), "key": keys[starts].view(np.int64), "own": count(use > 0), "own_tuning": count(use == 1)})
-
-    asked = rows.groupBy("block").applyInArrow(ask, "block int, key long, own int, own_tuning int")
-    same = Window.partitionBy("key")
-    found = asked.select("*", F.sum("own").over(same).alias("training"), F.sum("own_tuning").over(same).alias("tuning"), (F.min("block").over(same) == F.col("block")).alias("first"))
-    return found.where(f"{IS_WORD} or training > own or own_tuning > 0 and training > tuning")
-
-
-def estimates(tokens: np.ndarray, training: np.ndarray, answers: pa.Table, longest: int, deleted: bool) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        keys = keys[starts]
+        ranges = (keys >> np.uint64(64 - bits)).astype(np.int32)
+        cuts = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1]))
+        lists = lambda values: pa.ListArray.from_arrays(np.append(cuts, len(keys)).astype(np.int32), values)
+        return pa.table({"block": np.full(len(cuts), key[0].as_py(), np.int32), "range": ranges[cuts],
+                         "keys": lists(keys.view(np.int64)), "own": lists(count(use > 0)), "own_tuning": lists(count(use == 1))})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        distinct, place = np.unique(numbers(table["keys"]).view(np.uint64), return_inverse=True)
+        own_tuning = numbers(table["own_tuning"])
+        training, tuning = (np.bincount(place, n, len(distinct)).astype(np.int64) for n in (numbers(table["own"]), own_tuning))
+        rest, words = training - tuning, distinct >> np.uint64(62) == 1
+        ends = np.cumsum(np.append(0, pa.compute.list_value_length(table["keys"]).to_numpy()))
+        asked = np.append(0, np.cumsum(own_tuning > 0))
+        once = lambda n: np.append(n, np.zeros(table.num_rows - 1, np.int64))
+        found = pa.table({
+            "block": table["block"], "range": table["range"], "training": pa.ListArray.from_arrays(ends.astype(np.int32), training[place]),
+            "rest": pa.ListArray.from_arrays(asked[ends].astype(np.int32), rest[place[own_tuning > 0]]),
+            "trained": once(training[words].sum()), "tuned": once(tuning[words].sum()),
+            "types": once((training[words] > 0).sum()), "types_left": once((rest[words] > 0).sum())})
+        yield from found.to_batches(max_chunksize=5_000)
+
+    asked = rows.groupBy("block").applyInArrow(ask, "block int, range int, keys array<long>, own array<int>, own_tuning array<int>")
+    return asked.repartition(shuffle_partitions(rows.sparkSession), "range").mapInArrow(
+        add_up, "block int, range int, training array<long>, rest array<long>, trained long, tuned long, types long, types_left long")
+
+
+def estimates(tokens: np.ndarray, answers: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """For each token: its count, the bucket of its context, and its share after contexts of
-    ``longest`` - 1 words down to one. ``training`` marks the tokens that count, ``deleted`` leaves out
-    the tuning slice."""
-    counts, told = [], answers["key"].to_numpy().view(np.uint64)
-    totals = answers["training"].to_numpy() - (answers["tuning"].to_numpy() if deleted else 0)
-    for length, keys in enumerate(runs_of(tokens, longest), 1):
+    ``longest`` - 1 words down to one. ``answers`` has the counts of all distinct runs of ``tokens``, by range."""
+    counts, told = [], numbers(answers.sort_by("range")["counts"])
+    for keys in runs_of(tokens, longest):
         distinct, place = np.unique(keys, return_inverse=True)
-        count = np.bincount(place[training], minlength=len(distinct))
-        of = told & np.uint64(12) == length << 2
-        count[np.searchsorted(distinct, told[of])] = totals[of]
-        counts.append(count[place])
+        counts.append(told[: len(distinct)][place])
+        told = told[len(distinct) :]
     first = np.append(True, tokens[:-1] == END)
     texts = counts[0][tokens == END][0]  # every text has an end, and a text's first token follows one
     bucket, shares = np.zeros(len(tokens), np.int64), []
@@ -144,22 +178,22 @@ def tuned_weights(bucket: np.ndarray, shares: np.ndarray, n: np.ndarray, rounds:
 
 def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10) of every text."""
-    rows = dealt(docs, shuffle_partitions(docs.sparkSession))
-    answers = stored(totals(rows, longest), "word-counts")
-    number = lambda c: F.coalesce(c, F.lit(0)).cast("long")
-    trained, tuned, types, types_left = answers.where(IS_WORD).agg(
-        number(F.sum("own")), number(F.sum("own_tuning")), F.count_if(F.expr("first and training > 0")), F.count_if(F.expr("first and training > tuning"))).first()
+    blocks = shuffle_partitions(docs.sparkSession)
+    rows = dealt(docs, blocks)
+    answers = stored(totals(rows, longest, range_bits(docs, blocks)), "word-counts")
+    trained, tuned, types, types_left = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("trained", "tuned", "types", "types_left"))).first()
+    told = lambda counts: answers.where(F.size(counts) > 0).select("block", "range", F.col(counts).alias("counts"))
     names = [f"share_{i}" for i in range(longest)]
 
     def cells(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, _ = tokens_of(texts["packed"].to_pylist(), WordHashes())
-        word, bucket, shares = estimates(tokens, np.zeros(len(tokens), bool), answers, longest, True)
+        word, bucket, shares = estimates(tokens, answers, longest)
         # In steps of a power of two, so the number of cells is bounded; 1 stands for zero.
         coarse = lambda p: np.where(p > 0, np.round(STEPS * np.log2(np.where(p > 0, p, 1))), 1).astype(np.int64)
         found, n = np.unique(np.stack([bucket, *map(coarse, [*shares, word / max(trained - tuned, 1)])]), axis=1, return_counts=True)
         return pa.table(dict(zip(["bucket", *names, "n"], [*found, n])))
 
-    tuning = rows.where(F.col("slice") == TUNING_SLICE).groupBy("block").cogroup(answers.where("own_tuning > 0").groupBy("block"))
+    tuning = rows.where(F.col("slice") == TUNING_SLICE).groupBy("block").cogroup(told("rest").groupBy("block"))
     grid = tuning.applyInArrow(cells, ", ".join(f"{c} long" for c in ["bucket", *names, "n"])).groupBy("bucket", *names).agg(F.sum("n").alias("n")).toPandas()
     steps = grid[names].to_numpy(dtype=float)
     shares = np.column_stack([np.where(steps == 1, 0.0, 2.0 ** (steps / STEPS)), np.full(len(grid), 1 / (types_left + 1))])
@@ -171,7 +205,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes = tokens_of(texts["packed"].to_pylist(), WordHashes())
         held_out = texts["slice"].to_numpy() == HELD_OUT_SLICE
-        word, bucket, shares = estimates(tokens, np.repeat(~held_out, sizes), answers, longest, False)
+        word, bucket, shares = estimates(tokens, answers, longest)
         model = np.log10(sum(weights[bucket, i] * share for i, share in enumerate([*shares, word / max(trained, 1), 1 / (types + 1)])))
         base = np.log10((word + EVEN_SHARE) / (trained + EVEN_SHARE * (types + 1)))
         starts = np.cumsum(sizes) - sizes
@@ -180,8 +214,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
                          "n_known": add((word > 0).astype(np.int64)), "train_tokens": np.full(len(sizes), trained), "base_score": add(base), "score": add(model)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    told = answers.select("block", "key", "training")
-    return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+    return rows.groupBy("block").cogroup(told("training").groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

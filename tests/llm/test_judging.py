@@ -80,6 +80,16 @@ def test_language_model_scores_match_plain_counts(spark, longest, blocks):
     assert found == pytest.approx(want)
 
 
+def test_language_model_sends_runs_together(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in range(i * 1_000, (i + 1) * 1_000))) for i in range(60)], "doc_id long, text string")
+    held = sum(zlib.crc32(str(i).encode()) % 10 == 0 for i in range(60))
+    for blocks in (1, 2, 30):
+        counts = language_model.totals(language_model.dealt(docs, blocks), 2, language_model.range_bits(docs, blocks))
+        found = counts.agg(F.count("*").alias("rows"), F.sum(F.size("training")).alias("runs"), F.sum("types").alias("types")).first()
+        assert 120_000 < found.runs <= 120_060 + blocks and found.types == 60_001 - 1_000 * held
+        assert found.rows < 3_000
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("aeioustrnl", k=5))
