@@ -29,7 +29,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpulse.llm.common import WordHashes, crc_slice, mix, read_documents, shuffle_partitions, stored, texts_of, whole_text
+from finpulse.llm.common import crc_slice, mix, read_documents, shuffle_partitions, stored, texts_of, whole_text, word_hashes
 
 SLICES = 10
 HELD_OUT_SLICE = 0
@@ -47,13 +47,18 @@ MOST_RANGE_BITS = 16
 END = np.uint64(0x5851F42D4C957F2D)
 
 
-def tokens_of(packed: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the (compressed) texts, and the number of tokens of each."""
     import zstandard
 
     unpack = zstandard.ZstdDecompressor().decompress
-    found = [np.append(hashes(unpack(text).lower().split()), END) for text in packed]
-    return np.concatenate([*found, np.array([], np.uint64)]), np.array([len(f) for f in found], dtype=np.int64)
+    found, sizes = [np.array([], np.uint64)], []
+    for at in range(0, len(packed), 500):
+        texts = [unpack(text).lower().split() for text in packed[at : at + 500]]
+        words = [len(text) for text in texts]
+        found.append(np.insert(word_hashes([w for text in texts for w in text]), np.cumsum(words), END))
+        sizes += words
+    return np.concatenate(found), np.array(sizes, dtype=np.int64) + 1
 
 
 def runs_of(tokens: np.ndarray, longest: int) -> list[np.ndarray]:
@@ -104,7 +109,7 @@ def totals(rows: DataFrame, longest: int, bits: int) -> DataFrame:
     """
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        tokens, sizes = tokens_of(table["packed"].to_pylist(), WordHashes())
+        tokens, sizes = tokens_of(table["packed"].to_pylist())
         part = np.repeat(table["slice"].to_numpy(), sizes)
         # The free bits say what a run counts for: 1 for training and tuning, 2 for training only.
         use = np.where(part == HELD_OUT_SLICE, 0, np.where(part == TUNING_SLICE, 1, 2)).astype(np.uint64)
@@ -186,7 +191,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     names = [f"share_{i}" for i in range(longest)]
 
     def cells(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, _ = tokens_of(texts["packed"].to_pylist(), WordHashes())
+        tokens, _ = tokens_of(texts["packed"].to_pylist())
         word, bucket, shares = estimates(tokens, answers, longest)
         # In steps of a power of two, so the number of cells is bounded; 1 stands for zero.
         coarse = lambda p: np.where(p > 0, np.round(STEPS * np.log2(np.where(p > 0, p, 1))), 1).astype(np.int64)
@@ -203,7 +208,7 @@ def scored(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     weights[: len(tuned_for)] = tuned_for
 
     def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, sizes = tokens_of(texts["packed"].to_pylist(), WordHashes())
+        tokens, sizes = tokens_of(texts["packed"].to_pylist())
         held_out = texts["slice"].to_numpy() == HELD_OUT_SLICE
         word, bucket, shares = estimates(tokens, answers, longest)
         model = np.log10(sum(weights[bucket, i] * share for i, share in enumerate([*shares, word / max(trained, 1), 1 / (types + 1)])))

@@ -37,7 +37,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpulse.llm.common import WordHashes, join_groups, mix, read_documents, shuffle_partitions, stored, texts_of, whole_text
+from finpulse.llm.common import join_groups, mix, read_documents, shuffle_partitions, stored, texts_of, whole_text, word_hashes
 from finpulse.llm.fm_index import FmIndex
 
 WINDOW_WORDS = 20
@@ -94,7 +94,7 @@ def earlier_windows(texts: list[bytes], window: int) -> tuple[np.ndarray, np.nda
     Texts come in the order of their places."""
     words = [text.split() for text in texts]
     sizes = np.array([len(w) for w in words])
-    numbers = np.unique(WordHashes()([w for some in words for w in some]), return_inverse=True)[1]
+    numbers = np.unique(word_hashes([w for some in words for w in some]), return_inverse=True)[1]
     # Each text ends with a number of its own, below all words; the last has the smallest.
     ends = np.cumsum(sizes + 1) - 1
     joined = np.zeros(int(sizes.sum()) + len(texts), dtype=np.int64)
@@ -156,13 +156,12 @@ def candidates(docs: DataFrame, window: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 words = [text.split() for text in texts_of(part["text"])]
                 sizes = np.array([len(w) for w in words], dtype=np.int64)
-                row, start, windows, anchor, times = segments_of(hashes([w for some in words for w in some]), sizes, window)
+                row, start, windows, anchor, times = segments_of(word_hashes([w for some in words for w in some]), sizes, window)
                 row = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(row), part["mark"].take(row), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(anchor), pa.array(times.astype(np.int32))],
@@ -187,13 +186,12 @@ def repeats_by_window(segments: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The first place of each window in a batch; later ones as stretches, without content."""
-        hashes = WordHashes()
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = in_order(pa.Table.from_batches([batch])).combine_chunks()
             count = table["windows"].to_numpy().astype(np.int64)
-            words = hashes([w for text in table["words"].to_pylist() for w in text.split()])
+            words = word_hashes([w for text in table["words"].to_pylist() for w in text.split()])
             found = np.zeros(len(words) - window + 1, dtype=np.uint64)
             for i in range(window):
                 found = found * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(found)]

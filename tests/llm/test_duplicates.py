@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from finpulse.llm import exact_dedup, simhash, substring_dedup
+from finpulse.llm.common import word_hashes
 from finpulse.llm.components import component_roots
 
 SCHEMA = "doc_id long, text string, mark string, name string, side string"
@@ -159,6 +160,13 @@ def test_very_many_equal_rows_are_one_document(spark):
     assert {tuple(r) for r in found} == {(None, 40, 0, 1), (7, 600, 40, 10_000), (8, 40, 40, 2)}
 
 
+def test_word_hashes():
+    words = [f"{i:x}é".encode() for i in range(300_000)] + [b"\xff", b"a", b"A"]
+    found = word_hashes(words * 2)
+    assert found.dtype == np.uint64 and len(set(found.tolist())) == len(words)
+    assert (found[: len(words)] == found[len(words) :]).all() and not len(word_hashes([]))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.text_groups(none).count() == 0
